@@ -21,7 +21,7 @@ def duck_frame(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _text(v) -> str:
-    if v is None or (isinstance(v, float) and np.isnan(v)):
+    if v is None or v is pd.NA or (isinstance(v, float) and np.isnan(v)):
         return "<null>"
     if isinstance(v, (list, tuple, np.ndarray)):
         return "[" + ",".join(str(int(x)) for x in v) + "]"
@@ -34,9 +34,21 @@ def _text(v) -> str:
     return str(v)
 
 
+def _column_text(s: pd.Series) -> pd.Series:
+    if pd.api.types.is_bool_dtype(s):
+        return s.map({True: "true", False: "false"}).fillna("<null>").astype(str)
+    if pd.api.types.is_numeric_dtype(s):
+        values = s.astype("Float64") if not pd.api.types.is_integer_dtype(s) else s.astype("Int64")
+        finite = values.dropna()
+        if pd.api.types.is_integer_dtype(values) or bool(((finite % 1) == 0).all()):
+            return values.astype("Int64").astype(str).replace("<NA>", "<null>")
+        return values.astype(str).replace("<NA>", "<null>")
+    return pd.Series([_text(v) for v in s.astype(object).tolist()], index=s.index)
+
+
 def canonical(frame: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
     """Every cell as text, rows sorted: a multiset that compares exactly."""
-    out = pd.DataFrame({c: [_text(v) for v in frame[c].astype(object).tolist()] for c in columns})
+    out = pd.DataFrame({c: _column_text(frame[c]).to_numpy() for c in columns})
     return out.sort_values(columns, kind="mergesort").reset_index(drop=True)
 
 
