@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from gridflow.config import DEFAULT_GRID, DEFAULT_WINDOW_SECONDS, GridSpec
+from gridflow.config import DEFAULT_GRID, DEFAULT_WINDOW_SECONDS, GridSpec, ensure_checkpoint_dir
 from gridflow.functions.grid import window_start
 
 
@@ -87,60 +87,96 @@ def squares_column(grid: GridSpec) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(grid.squares - 1))).alias("square_id")
 
 
-def present_window_spine(counts: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    """(window_start, square_id) for every square of every window present in ``counts``."""
-    return counts.select("window_start").distinct().select("window_start", squares_column(grid))
+def span_windows(spark: SparkSession, first: int, last: int,
+                 window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """``window_start`` of every window from ``first`` to ``last``, generated in parallel."""
+    n_windows = (last - first) // window_seconds + 1
+    return spark.range(n_windows).select(
+        (F.lit(first) + F.col("id") * F.lit(int(window_seconds))).cast("bigint").alias("window_start"))
 
 
 def span_window_spine(spark: SparkSession, first: int, last: int,
                       window_seconds: int = DEFAULT_WINDOW_SECONDS,
                       grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    """(window_start, square_id) for every square of every window from ``first`` to ``last``.
+    """(window_start, square_id) for every square of every window from ``first`` to ``last``."""
+    return span_windows(spark, first, last, window_seconds).select("window_start", squares_column(grid))
+
+
+# Dense rows generated per task when a dense grid is exploded.
+DENSE_ROWS_PER_TASK = 1_000_000
+
 
-    Windows are generated with ``spark.range`` so the spine is built in
-    parallel; its size is windows x squares whatever the input size.
+def densify(counts: DataFrame, value_cols: list[str], grid: GridSpec = DEFAULT_GRID,
+            window_seconds: int = DEFAULT_WINDOW_SECONDS, windows: DataFrame | None = None,
+            n_windows: int | None = None) -> DataFrame:
+    """Every square of every window, 0 where ``counts`` has no row.
+
+    Each window's counts are first folded into one map of at most
+    ``grid.squares`` entries, so the shuffle moves one row per window; the
+    windows x squares rows are only generated in the last stage, by
+    exploding the square ids. ``windows`` (one ``window_start`` column)
+    lists the windows to report; by default, those present in ``counts``.
+    ``n_windows`` (an upper bound) sizes the last stage so each task
+    generates about ``DENSE_ROWS_PER_TASK`` rows; without the explicit
+    partition count, adaptive execution would fold the small per-window
+    shuffle into a single task.
     """
-    n_windows = (last - first) // window_seconds + 1
-    return (
-        spark.range(n_windows)
-        .select((F.lit(first) + F.col("id") * F.lit(int(window_seconds))).cast("bigint").alias("window_start"))
-        .select("window_start", squares_column(grid))
+    entry = F.struct(*[F.col(c).cast("bigint").alias(c) for c in value_cols])
+    per_window = counts.groupBy("window_start").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("square_id"), entry))).alias("cells"))
+    if windows is not None:
+        per_window = windows.select("window_start").join(per_window, "window_start", "left")
+    parallelism = counts.sparkSession.sparkContext.defaultParallelism
+    parts = parallelism
+    if n_windows:
+        parts = max(parallelism, -(-n_windows * grid.squares // DENSE_ROWS_PER_TASK))
+    per_window = per_window.repartition(parts, "window_start")
+    cell = F.try_element_at(F.col("cells"), F.col("square_id"))
+    return per_window.select("window_start", "cells", squares_column(grid)).select(
+        "window_start",
+        (F.col("window_start") + F.lit(int(window_seconds))).cast("bigint").alias("window_end"),
+        "square_id",
+        *[F.coalesce(cell[c], F.lit(0)).cast("bigint").alias(c) for c in value_cols],
     )
 
 
-def densify(counts: DataFrame, spine: DataFrame, value_cols: list[str],
-            window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    """Counts for every (window, square) of ``spine``, 0 where ``counts`` has none.
+def _materialised(counts: DataFrame) -> DataFrame:
+    """Counts are read twice (span, then grid); checkpoint them so the input is aggregated once.
 
-    A union followed by one grouped sum instead of an outer join: both sides
-    are already at most windows x squares rows, and the sum needs no null
-    handling.
+    They are at most windows x squares rows, whatever the input size.
     """
-    zeros = spine.select("window_start", "square_id", *[F.lit(0).cast("bigint").alias(c) for c in value_cols])
-    values = counts.select("window_start", "square_id", *[F.col(c).cast("bigint").alias(c) for c in value_cols])
-    merged = zeros.unionByName(values).groupBy("window_start", "square_id").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in value_cols])
-    return _with_end(merged, window_seconds).select(
-        "window_start", "window_end", "square_id", *value_cols)
+    ensure_checkpoint_dir(counts.sparkSession)
+    return counts.checkpoint(eager=True)
+
+
+def _window_count(span: tuple[int, int] | None, window_seconds: int) -> int | None:
+    return None if span is None else (span[1] - span[0]) // window_seconds + 1
 
 
 def dense_counts(usable: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS,
                  grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     """All squares, zeros included, for each window holding at least one landing."""
-    counts = landing_counts(usable, window_seconds)
-    return densify(counts, present_window_spine(counts, grid), ["landings"], window_seconds)
+    counts = _materialised(landing_counts(usable, window_seconds))
+    n_windows = _window_count(window_span(counts), window_seconds)
+    return densify(counts, ["landings"], grid, window_seconds, n_windows=n_windows)
+
+
+def gap_filled(spark: SparkSession, counts: DataFrame, value_cols: list[str],
+               window_seconds: int = DEFAULT_WINDOW_SECONDS, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """Every square of every window from the first to the last window in ``counts``."""
+    counts = _materialised(counts)
+    span = window_span(counts)
+    if span is None:
+        return densify(counts, value_cols, grid, window_seconds)
+    windows = span_windows(spark, span[0], span[1], window_seconds)
+    return densify(counts, value_cols, grid, window_seconds, windows, _window_count(span, window_seconds))
 
 
 def gap_filled_counts(spark: SparkSession, usable: DataFrame,
                       window_seconds: int = DEFAULT_WINDOW_SECONDS,
                       grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     """All squares of every window from the first to the last landing, empty windows as zeros."""
-    counts = landing_counts(usable, window_seconds)
-    span = window_span(counts)
-    if span is None:
-        return densify(counts, counts.select("window_start", "square_id").limit(0), ["landings"], window_seconds)
-    spine = span_window_spine(spark, span[0], span[1], window_seconds, grid)
-    return densify(counts, spine, ["landings"], window_seconds)
+    return gap_filled(spark, landing_counts(usable, window_seconds), ["landings"], window_seconds, grid)
 
 
 def window_square_summary(spark: SparkSession, usable: DataFrame,
@@ -148,12 +184,7 @@ def window_square_summary(spark: SparkSession, usable: DataFrame,
                           grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Landings and distinct bees for every square of every window, first to last."""
     counts = landing_and_bee_counts(usable, window_seconds)
-    span = window_span(counts)
-    if span is None:
-        spine = counts.select("window_start", "square_id").limit(0)
-    else:
-        spine = span_window_spine(spark, span[0], span[1], window_seconds, grid)
-    return densify(counts, spine, ["landings", "bees"], window_seconds)
+    return gap_filled(spark, counts, ["landings", "bees"], window_seconds, grid)
 
 
 def running_counts(usable: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:

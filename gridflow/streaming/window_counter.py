@@ -31,7 +31,7 @@ from pyspark.storagelevel import StorageLevel
 
 from gridflow.config import DEFAULT_GRID, DEFAULT_WINDOW_SECONDS, GridSpec
 from gridflow.operators.arrival import flag_late, open_window_at_arrival
-from gridflow.operators.counts import densify, span_window_spine
+from gridflow.operators.counts import densify, span_windows
 from gridflow.functions.grid import window_start
 from gridflow.sources.sinks import FolderSink
 
@@ -145,8 +145,9 @@ class WindowCounter:
     def _publishable(self, counts: DataFrame, first: int | None, last: int | None) -> DataFrame:
         value = self.measure
         if self.dense and first is not None and last is not None and first <= last:
-            spine = span_window_spine(self.spark, first, last, self.window_seconds, self.grid)
-            counts = densify(counts, spine, [value], self.window_seconds)
+            windows = span_windows(self.spark, first, last, self.window_seconds)
+            n_windows = (last - first) // self.window_seconds + 1
+            counts = densify(counts, [value], self.grid, self.window_seconds, windows, n_windows)
         else:
             counts = counts.withColumn(
                 "window_end", (F.col("window_start") + F.lit(self.window_seconds)).cast("bigint"))
@@ -188,7 +189,13 @@ class WindowCounter:
         flagged, closes, n_windows = flag_late(windowed, order, self.window_seconds, carry)
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            batch_top = closes.agg(F.max("window_start").alias("w")).first()["w"]
+            # A window holds counted rows exactly when its first arrival is not late.
+            counted_window = (F.col("close_order").isNull() | (F.col("first_order") < F.col("close_order")))
+            if carry is not None:
+                counted_window = counted_window & (F.col("window_start") >= F.lit(int(carry)))
+            spans = closes.agg(F.max("window_start").alias("top"),
+                               F.min(F.when(counted_window, F.col("window_start"))).alias("first")).first()
+            batch_top = spans["top"]
             new_open = batch_top if carry is None else max(carry, batch_top)
             counted = flagged.where(~F.col("is_late"))
             if self.measure == LANDINGS:
@@ -202,10 +209,7 @@ class WindowCounter:
             partials = partials.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 closed = self._finalise(partials.where(F.col("window_start") < F.lit(new_open)))
-                if carry is not None:
-                    first_closed = carry
-                else:
-                    first_closed = counted.agg(F.min("window_start").alias("w")).first()["w"]
+                first_closed = carry if carry is not None else spans["first"]
                 last_closed = new_open - self.window_seconds
                 self.sink.write(self._publishable(closed, first_closed, last_closed), epoch_id)
                 still_open = partials.where(F.col("window_start") == F.lit(new_open))

@@ -52,6 +52,12 @@ def record_batches(folder: str, batches: list[list[tuple]], start: int = 0) -> N
                [(r, datetime.fromtimestamp(r, tz=timezone.utc), k, v) for r, k, v in rows])
 
 
+def records_table(folder: str, rows: list[tuple]) -> None:
+    """The whole traveller_records table as one file, for batch jobs."""
+    _write(folder, "traveller_records", None, RECORDS,
+           [(r, datetime.fromtimestamp(r, tz=timezone.utc), k, v) for r, k, v in rows])
+
+
 def saved_table(folder: str, rows: list[tuple]) -> None:
     _write(folder, "saved_travellers", None, SAVED, rows)
 

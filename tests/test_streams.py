@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gridflow.plans import batch, streams
 from gridflow.sources.tables import read_table
-from tests.streams import count_of, landing_batches, line_batches, record_batches, saved_table
+from tests.streams import count_of, landing_batches, line_batches, record_batches, records_table, saved_table
 
 
 def _grid(rows):
@@ -149,8 +149,8 @@ def test_save_inserts_each_bee_once_and_replays_nothing(spark, scratch):
 def test_replace_keeps_duplicates_and_drops_old_rows(spark, scratch):
     src = os.path.join(scratch, "in")
     saved_table(src, [(10, "old", 3)])
-    record_batches(src, [[(1, "a", count_of(3)), (2, "b", count_of(4)), (3, "a", count_of(5)), (4, "", count_of(3)),
-                          (5, None, count_of(3)), (6, "c", None)]])
+    records_table(src, [(1, "a", count_of(3)), (2, "b", count_of(4)), (3, "a", count_of(5)), (4, "", count_of(3)),
+                        (5, None, count_of(3)), (6, "c", None)])
     from gridflow.plans import outputs
     got = outputs.replace_saved_travellers_job(spark, src, work=os.path.join(scratch, "w"))
     rows = got.collect()
