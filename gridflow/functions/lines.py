@@ -9,9 +9,7 @@ field 1 exactly as written.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from gridflow.config import GridSpec
 from gridflow.functions.grid import in_grid_cells, square_of_cell
@@ -35,51 +33,52 @@ def is_uuid(value: Column) -> Column:
     return F.coalesce(value.rlike(UUID_PATTERN), F.lit(False))
 
 
-@dataclass
-class LineParts:
-    """Typed pieces of a landing line and the first failing check."""
-
-    bee_id: Column
-    ts: Column
-    x: Column
-    y: Column
-    square_id: Column
-    reason: Column
-
-    @property
-    def accepted(self) -> Column:
-        return self.reason.isNull()
+def _once(df: DataFrame, keep: list[str], *columns: Column) -> DataFrame:
+    """Project ``columns`` so that later expressions reuse them instead of recomputing them.
 
+    The columns come out of a one-row ``inline`` generator. Catalyst folds
+    plain projections into their consumers, and pushes filters down through
+    them, which would repeat the line split and the field checks in every
+    branch of the reason; it cannot move a filter on generated columns below
+    the generator.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
 
-def _number(field: Column) -> tuple[Column, Column]:
-    text = F.btrim(field, F.lit(NUMBER_PADDING))
-    ok = F.coalesce(text.rlike(INTEGER_PATTERN), F.lit(False))
-    return ok, F.when(ok, text.try_cast("bigint"))
 
+def parse_lines(df: DataFrame, grid: GridSpec, require_uuid: bool = False, line_col: str = "line") -> DataFrame:
+    """Adds ``bee_id, ts, x, y, square_id, reason`` (null reason = accepted) to ``df``.
 
-def parse_line(line: Column, grid: GridSpec, require_uuid: bool = False) -> LineParts:
-    """Split, check and type one landing line, all as column expressions."""
-    fields = F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
-    right_count = line.isNotNull() & (F.size(fields) == 4)
-    bee_id = F.try_element_at(fields, F.lit(1))
-    ts_ok, ts = _number(F.try_element_at(fields, F.lit(2)))
-    x_ok, x = _number(F.try_element_at(fields, F.lit(3)))
-    y_ok, y = _number(F.try_element_at(fields, F.lit(4)))
-    on_grid = F.coalesce(in_grid_cells(x, y, grid), F.lit(False))
+    Each piece (the split, each trimmed field, each integer check) is
+    computed once per line, in three generator-separated stages.
+    """
+    keep = [c for c in df.columns if c not in ("bee_id", "ts", "x", "y", "square_id", "reason")]
+    line = F.col(line_col)
+    fields = F.split(F.rtrim(line, F.lit(",")), ",", -1)
+    split = _once(df, keep, fields.alias("_fields"))
+    trimmed = _once(
+        split, keep,
+        (line.isNotNull() & F.coalesce(F.size("_fields") == 4, F.lit(False))).alias("_four"),
+        F.try_element_at("_fields", F.lit(1)).alias("bee_id"),
+        *[F.btrim(F.try_element_at("_fields", F.lit(i)), F.lit(NUMBER_PADDING)).alias(f"_t{i}") for i in (2, 3, 4)],
+    )
+    checked = _once(
+        trimmed, keep, F.col("_four"), F.col("bee_id"),
+        *[F.coalesce(F.col(f"_t{i}").rlike(INTEGER_PATTERN), F.lit(False)).alias(f"_ok{i}") for i in (2, 3, 4)],
+        *[F.col(f"_t{i}").try_cast("bigint").alias(f"_n{i}") for i in (2, 3, 4)],
+    )
+    ts = F.when(F.col("_ok2"), F.col("_n2"))
+    x = F.when(F.col("_ok3"), F.col("_n3"))
+    y = F.when(F.col("_ok4"), F.col("_n4"))
     reason = (
-        F.when(~right_count, F.lit(FIELD_COUNT))
-        .when(~(ts_ok & x_ok & y_ok) | ts.isNull(), F.lit(NOT_INTEGER))
-        .when(~on_grid, F.lit(OUT_OF_GRID))
+        F.when(~F.col("_four"), F.lit(FIELD_COUNT))
+        .when(~(F.col("_ok2") & F.col("_ok3") & F.col("_ok4")) | F.col("_n2").isNull(), F.lit(NOT_INTEGER))
+        .when(~F.coalesce(in_grid_cells(x, y, grid), F.lit(False)), F.lit(OUT_OF_GRID))
     )
     if require_uuid:
-        reason = reason.when(~is_uuid(bee_id), F.lit(BAD_ID))
-    return LineParts(
-        bee_id=bee_id,
-        ts=ts,
-        x=x.cast("int"),
-        y=y.cast("int"),
-        square_id=square_of_cell(x, y, grid),
-        reason=reason,
+        reason = reason.when(~is_uuid(F.col("bee_id")), F.lit(BAD_ID))
+    return _once(
+        checked, keep, F.col("bee_id"), ts.alias("ts"), x.cast("int").alias("x"), y.cast("int").alias("y"),
+        square_of_cell(x, y, grid).alias("square_id"), reason.alias("reason"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from gridflow.config import DEFAULT_GRID, GridSpec
-from gridflow.functions.lines import parse_line
+from gridflow.functions.lines import parse_lines
 
 ACCEPTED = "accepted"
 
@@ -13,8 +13,8 @@ ACCEPTED = "accepted"
 def check_landing_lines(lines: DataFrame, grid: GridSpec = DEFAULT_GRID,
                         require_uuid: bool = False) -> DataFrame:
     """record_id, accepted, reason: the first failing check of every record."""
-    parts = parse_line(F.col("line"), grid, require_uuid)
-    return lines.select("record_id", parts.accepted.alias("accepted"), parts.reason.alias("reason"))
+    parsed = parse_lines(lines.select("record_id", "line"), grid, require_uuid)
+    return parsed.select("record_id", F.col("reason").isNull().alias("accepted"), "reason")
 
 
 def rejection_summary(lines: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
@@ -23,22 +23,17 @@ def rejection_summary(lines: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFr
     A plain grouped count: partial counts are combined map-side, so the
     shuffle carries at most a handful of rows per task.
     """
-    parts = parse_line(F.col("line"), grid)
     return (
-        lines.select(F.coalesce(parts.reason, F.lit(ACCEPTED)).alias("outcome"))
+        parse_lines(lines.select("line"), grid)
+        .select(F.coalesce("reason", F.lit(ACCEPTED)).alias("outcome"))
         .groupBy("outcome").agg(F.count(F.lit(1)).alias("lines"))
     )
 
 
 def parse_landing_lines(lines: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Every record with its typed fields and the first failing check (null when accepted)."""
-    parts = parse_line(F.col("line"), grid)
-    return lines.select(
-        "record_id", "line",
-        parts.bee_id.alias("bee_id"), parts.ts.alias("ts"),
-        parts.x.alias("x"), parts.y.alias("y"),
-        parts.square_id.alias("square_id"), parts.reason.alias("reason"),
-    )
+    return parse_lines(lines.select("record_id", "line"), grid).select(
+        "record_id", "line", "bee_id", "ts", "x", "y", "square_id", "reason")
 
 
 def accepted_lines(lines: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:

@@ -2,16 +2,15 @@ from pyspark.sql import functions as F
 
 from gridflow.config import DEFAULT_GRID
 from gridflow.functions.codec import decode_int64, encode_int64
-from gridflow.functions.lines import format_line, parse_line
+from gridflow.functions.lines import format_line, parse_lines
 from gridflow.operators.lines import check_landing_lines, rejection_summary
 
 
 def _check(spark, lines, require_uuid=False):
     df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "record_id bigint, line string")
-    parts = parse_line(F.col("line"), DEFAULT_GRID, require_uuid)
-    rows = df.select("record_id", parts.reason.alias("reason"), parts.bee_id.alias("bee"), parts.ts.alias("ts"),
-                     parts.x.alias("x"), parts.y.alias("y"), parts.square_id.alias("sq")).orderBy("record_id").collect()
-    return rows
+    parsed = parse_lines(df, DEFAULT_GRID, require_uuid)
+    return parsed.select("record_id", "reason", F.col("bee_id").alias("bee"), "ts", "x", "y",
+                         F.col("square_id").alias("sq")).orderBy("record_id").collect()
 
 
 def test_malformed_lines(spark):
@@ -64,9 +63,8 @@ def test_format_then_parse_round_trip(spark):
     df = spark.createDataFrame(rows, "bee_id string, ts bigint, x double, y double")
     lines = df.select(format_line(F.col("bee_id"), F.col("ts"), F.col("x"), F.col("y")).alias("line"))
     assert [r["line"] for r in lines.collect()] == ["b1,1777853000,3,0", "b-2,-5,-1,9", "x,0,9,9"]
-    parts = parse_line(F.col("line"), DEFAULT_GRID)
-    back = lines.select(parts.bee_id.alias("b"), parts.ts.alias("t"), parts.x.alias("x"), parts.y.alias("y"),
-                        parts.reason.alias("r")).collect()
+    back = parse_lines(lines, DEFAULT_GRID).select(
+        F.col("bee_id").alias("b"), F.col("ts").alias("t"), "x", "y", F.col("reason").alias("r")).collect()
     assert [(r["b"], r["t"], r["x"], r["y"]) for r in back] == [("b1", 1777853000, 3, 0), ("b-2", -5, -1, 9),
                                                                ("x", 0, 9, 9)]
     assert [r["r"] for r in back] == [None, "out_of_grid", None]
