@@ -28,17 +28,11 @@ def saveable_travellers(records: DataFrame) -> DataFrame:
 
 def first_record_per_bee(saveable: DataFrame) -> DataFrame:
     """bee_id, square_count of each bee's first saveable record by record_id."""
-    return (
-        saveable.groupBy("bee_id")
-        .agg(F.min(F.struct("record_id", "square_count")).alias("first"))
-        .select("bee_id", F.col("first.square_count").alias("square_count"))
-    )
+    return saveable.groupBy("bee_id").agg(F.min_by("square_count", "record_id").alias("square_count"))
 
 
 def dedupe_saved_travellers(saved: DataFrame) -> DataFrame:
     """One row per bee: its stored row with the smallest id, unchanged."""
-    return (
-        saved.groupBy("bee_id")
-        .agg(F.min(F.struct("id", "square_count")).alias("kept"))
-        .select(F.col("kept.id").alias("id"), "bee_id", F.col("kept.square_count").alias("square_count"))
-    )
+    return saved.groupBy("bee_id").agg(
+        F.min("id").alias("id"), F.min_by("square_count", "id").alias("square_count")
+    ).select("id", "bee_id", "square_count")

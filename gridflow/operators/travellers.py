@@ -41,15 +41,11 @@ def over_threshold(usable: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 def first_visits(usable: DataFrame, order_col: str = "seq") -> DataFrame:
     """bee_id, square_id, first_order, first_ts: each bee's first landing on each square.
 
-    ``min(struct(order, ts))`` is a partial aggregate, so a hot bee is
+    ``min`` and ``min_by`` are partial hash aggregates, so a hot bee is
     reduced to one row per square in every map task before the shuffle.
     """
-    return (
-        usable.groupBy("bee_id", "square_id")
-        .agg(F.min(F.struct(F.col(order_col).alias("o"), F.col("ts").alias("t"))).alias("first"))
-        .select("bee_id", "square_id",
-                F.col("first.o").alias("first_order"), F.col("first.t").alias("first_ts"))
-    )
+    return usable.groupBy("bee_id", "square_id").agg(
+        F.min(order_col).alias("first_order"), F.min_by("ts", order_col).alias("first_ts"))
 
 
 def detect_travellers(usable: DataFrame, k: int = DEFAULT_K, order_col: str = "seq") -> DataFrame:
