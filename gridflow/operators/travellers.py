@@ -74,18 +74,23 @@ NOT_DETECTED = "not_detected"
 def reconcile_travellers(usable: DataFrame, saved: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """bee_id, status, stored_rows, squares: detected travellers against stored rows.
 
-    Both sides are reduced to one row per bee before a full outer join on
-    bee_id, so the join handles bees, not landings.
+    One row per bee that is a traveller (more than K distinct squares) or
+    has a stored row; ``squares`` is the bee's distinct squares (0 when it
+    has no landing) and ``stored_rows`` its stored rows (0 when none). Both
+    sides are reduced to one row per bee before a full outer join on bee_id,
+    so the join handles bees, not landings.
     """
-    detected = over_threshold(usable, k).select("bee_id", F.col("square_count").alias("squares"))
+    squares = square_counts(usable).select("bee_id", F.col("square_count").alias("squares"))
     stored = saved.groupBy("bee_id").agg(F.count(F.lit(1)).alias("stored_rows"))
-    joined = detected.join(stored, "bee_id", "full_outer")
+    joined = squares.join(stored, "bee_id", "full_outer")
+    detected = F.coalesce(F.col("squares") > F.lit(k), F.lit(False))
+    has_rows = F.col("stored_rows").isNotNull()
     status = (
-        F.when(F.col("squares").isNotNull() & F.col("stored_rows").isNotNull(), F.lit(BOTH))
-        .when(F.col("squares").isNotNull(), F.lit(NOT_SAVED))
+        F.when(detected & has_rows, F.lit(BOTH))
+        .when(detected, F.lit(NOT_SAVED))
         .otherwise(F.lit(NOT_DETECTED))
     )
-    return joined.select(
+    return joined.where(detected | has_rows).select(
         "bee_id", status.alias("status"),
         F.coalesce("stored_rows", F.lit(0)).cast("bigint").alias("stored_rows"),
         F.coalesce("squares", F.lit(0)).cast("bigint").alias("squares"),

@@ -62,9 +62,13 @@ def test_approximate_counts_within_error(spark):
 
 def test_reconcile_marks_both_sides(spark):
     lines = spark.createDataFrame(
-        [(1, "a", 1, 0, 0, 0), (2, "a", 1, 1, 0, 1), (3, "a", 1, 2, 0, 2), (4, "b", 1, 0, 0, 0)],
+        [(1, "a", 1, 0, 0, 0), (2, "a", 1, 1, 0, 1), (3, "a", 1, 2, 0, 2), (4, "b", 1, 0, 0, 0),
+         (5, "d", 1, 0, 0, 0), (6, "e", 1, 0, 0, 0), (7, "e", 1, 1, 0, 1), (8, "e", 1, 2, 0, 2),
+         (9, "e", 1, 3, 0, 3)],
         "record_id bigint, bee_id string, ts bigint, x int, y int, square_id int")
-    saved = spark.createDataFrame([(1, "c", 3), (2, "c", 4), (3, "b", None)],
+    saved = spark.createDataFrame([(1, "c", 3), (2, "c", 4), (3, "b", None), (4, "e", 3)],
                                   "id bigint, bee_id string, square_count bigint")
     got = sorted(tuple(r) for r in travellers.reconcile_travellers(lines, saved, 2).collect())
-    assert got == [("a", "not_saved", 0, 3), ("b", "not_detected", 1, 0), ("c", "not_detected", 2, 0)]
+    # "d" neither travels nor is stored, so it is absent; "b" is stored and keeps its one square.
+    assert got == [("a", "not_saved", 0, 3), ("b", "not_detected", 1, 1), ("c", "not_detected", 2, 0),
+                   ("e", "both", 1, 4)]
