@@ -33,3 +33,19 @@ def test_job_matches_reference_sql(spark, data_root, name):
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     folder = os.path.join(data_root, "odd")
     assert_same_rows(JOBS[name](spark, folder), folder, reference_sql(name))
+
+
+@pytest.mark.parametrize("approx_name,exact_name,key,value", [
+    ("approx_bee_counts", "bee_counts", ["window_start", "square_id"], "bees"),
+    ("approx_square_counts", "square_counts", ["bee_id"], "square_count"),
+])
+def test_estimates_within_stated_error(spark, data_root, approx_name, exact_name, key, value):
+    folder = os.path.join(data_root, "sf0.01")
+    from tests.helpers import duck_frame
+    exact = duck_frame(folder, reference_sql(exact_name)).set_index(key)[value]
+    est = JOBS[approx_name](spark, folder).toPandas().set_index(key)[value]
+    assert sorted(est.index) == sorted(exact.index)
+    err = (est.reindex(exact.index) - exact).abs() / exact
+    assert (err <= 0.15).all()
+    assert (err <= 0.05).mean() >= 0.95
+    assert (est >= 1).all()

@@ -72,3 +72,19 @@ def test_reconcile_marks_both_sides(spark):
     # "d" neither travels nor is stored, so it is absent; "b" is stored and keeps its one square.
     assert got == [("a", "not_saved", 0, 3), ("b", "not_detected", 1, 1), ("c", "not_detected", 2, 0),
                    ("e", "both", 1, 4)]
+
+
+def test_approximate_bee_counts_and_rollup(spark):
+    rnd = random.Random(9)
+    rows = [(i, f"bee{rnd.randrange(3000)}", 1000 + rnd.randrange(600), rnd.uniform(0, 2), rnd.uniform(0, 1))
+            for i in range(20000)]
+    usable = _usable(spark, rows)
+    from gridflow.operators import counts
+    exact = {(r["window_start"], r["square_id"]): r["bees"] for r in counts.bee_counts(usable, 300).collect()}
+    est = {(r["window_start"], r["square_id"]): r["bees"] for r in approx.approx_bee_counts(usable, 300).collect()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    rolled = approx.estimate_bees(approx.merge_bee_sketches(approx.bee_sketches(usable, 3), 300), 300)
+    merged = {(r["window_start"], r["square_id"]): r["bees"] for r in rolled.collect()}
+    assert merged.keys() == exact.keys()
+    assert all(abs(merged[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
