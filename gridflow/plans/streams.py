@@ -202,7 +202,8 @@ def stream_running_counts_job(spark: SparkSession, folder: str, window_seconds:
     Update mode emits the (window, square) counts changed by each trigger,
     without resetting them; with ``every="1 second"`` the query triggers on
     wall-clock time, as a live feed wants. The watermark (one window length)
-    lets Spark drop the state of old windows. Returns every published
+    lets Spark drop the state of old windows; copies of a landing (equal
+    seq, hence equal time) are dropped within it. Returns every published
     snapshot with the batch that published it.
     """
     work = _work(spark, work, "stream-running-counts")
@@ -211,6 +212,7 @@ def stream_running_counts_job(spark: SparkSession, folder: str, window_seconds:
     snapshots = (
         usable.withColumn("event_time", F.timestamp_seconds("ts"))
         .withWatermark("event_time", f"{int(window_seconds)} seconds")
+        .dropDuplicatesWithinWatermark(["seq"])
         .groupBy(F.window("event_time", f"{int(window_seconds)} seconds"), "square_id")
         .agg(F.count(F.lit(1)).alias("landings_so_far"))
         .select(F.unix_seconds(F.col("window.start")).alias("window_start"), "square_id", "landings_so_far")

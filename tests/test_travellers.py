@@ -88,3 +88,16 @@ def test_approximate_bee_counts_and_rollup(spark):
     merged = {(r["window_start"], r["square_id"]): r["bees"] for r in rolled.collect()}
     assert merged.keys() == exact.keys()
     assert all(abs(merged[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_approx_travellers_agree_with_exact_away_from_k(spark):
+    rnd = random.Random(4)
+    rows = []
+    for b in range(60):
+        spread = 1 if b % 2 else 30  # half the bees stay on one square, half roam
+        rows += [(b * 1000 + i, f"bee{b}", i, float(rnd.randrange(spread) % 10), float(rnd.randrange(spread) // 10))
+                 for i in range(80)]
+    usable = _usable(spark, rows)
+    exact = {r["bee_id"] for r in travellers.over_threshold(usable, 5).collect()}
+    est = {r["bee_id"] for r in approx.approx_travellers(usable, 5).collect()}
+    assert est == exact and len(exact) == 30
