@@ -23,10 +23,13 @@ def _work(spark: SparkSession, work: str | None, label: str) -> str:
 
 def write_landing_lines(lines: DataFrame, path: str, files: int | None = None) -> None:
     """Write lines to a folder in seq order: range-partitioned by seq, sorted within files,
-    so reading the files by name replays the landings in arrival order."""
-    n = files or lines.sparkSession.sparkContext.defaultParallelism
-    (lines.repartitionByRange(n, "seq").sortWithinPartitions("seq")
-     .write.mode("overwrite").parquet(path))
+    so reading the files by name replays the landings in arrival order.
+
+    Without ``files`` the number of ranges follows ``spark.sql.shuffle.partitions``
+    (adaptive execution may merge small ones), so it grows with the cluster.
+    """
+    ranged = lines.repartitionByRange(files, "seq") if files else lines.repartitionByRange("seq")
+    ranged.sortWithinPartitions("seq").write.mode("overwrite").parquet(path)
 
 
 def publish_landings_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
