@@ -52,3 +52,27 @@ def rejected_lines(lines: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame
         .where(F.col("reason").isNotNull())
         .select("record_id", "line", "reason")
     )
+
+
+class RejectedLinesError(ValueError):
+    """Raised by :func:`parse_landings` with ``on_error="fail"`` when a line is rejected."""
+
+
+def parse_landings(lines: DataFrame, grid: GridSpec = DEFAULT_GRID, on_error: str = "fail") -> DataFrame:
+    """Typed landings from raw lines, with a choice of what to do about bad lines.
+
+    ``"drop"``: accepted lines only. ``"flag"``: every line, with ``reason``
+    (null when accepted). ``"fail"``: accepted lines, after checking that no
+    line was rejected; this runs a job that stops at the first rejected line
+    and raises :class:`RejectedLinesError` naming its record and reason.
+    """
+    if on_error == "drop":
+        return accepted_lines(lines, grid)
+    if on_error == "flag":
+        return parse_landing_lines(lines, grid)
+    if on_error != "fail":
+        raise ValueError("on_error must be 'fail', 'drop' or 'flag'")
+    bad = parse_landing_lines(lines, grid).where(F.col("reason").isNotNull()).select("record_id", "reason").take(1)
+    if bad:
+        raise RejectedLinesError(f"record {bad[0]['record_id']} rejected: {bad[0]['reason']}")
+    return accepted_lines(lines, grid)

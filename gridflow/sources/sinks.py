@@ -50,6 +50,12 @@ class KafkaSink:
         writer.save()
 
 
+def landing_records(lines: DataFrame) -> DataFrame:
+    """Formatted landing lines as unkeyed records (``record_key`` null, ``record_value`` the line)
+    plus ``seq``, ready for :class:`KafkaSink` or :class:`FolderSink`."""
+    return lines.select("seq", F.col("record_key"), F.col("line").alias("record_value"))
+
+
 def latest_per_key(published: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
     """The last value published for each key (by epoch) from a folder of updates.
 

@@ -80,3 +80,16 @@ def test_int64_codec(spark):
             assert bytes(r["b"]) == int(r["n"]).to_bytes(8, "big", signed=True)
     short = spark.createDataFrame([(bytearray(b"\x00\x00\x00\x03"),), (None,)], "v binary")
     assert [r[0] for r in short.select(decode_int64(F.col("v"))).collect()] == [None, None]
+
+
+def test_parse_modes(spark):
+    import pytest
+    from gridflow.operators.lines import RejectedLinesError, parse_landings
+    good = spark.createDataFrame([(1, "a,900,1,2"), (2, "b,901,3,4,")], "record_id bigint, line string")
+    bad = spark.createDataFrame([(1, "a,900,1,2"), (2, "b,901,3")], "record_id bigint, line string")
+    assert [r["square_id"] for r in parse_landings(good).orderBy("record_id").collect()] == [21, 43]
+    assert [r["record_id"] for r in parse_landings(bad, on_error="drop").collect()] == [1]
+    assert sorted((r["record_id"], r["reason"]) for r in parse_landings(bad, on_error="flag").collect()) == [
+        (1, None), (2, "field_count")]
+    with pytest.raises(RejectedLinesError):
+        parse_landings(bad, on_error="fail")
