@@ -203,3 +203,18 @@ def running_counts(usable: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECON
     return per_second.select(
         "window_start", "square_id", "as_of",
         F.sum("n").over(running).cast("bigint").alias("landings_so_far"))
+
+
+def busiest_squares(usable: DataFrame, top: int = 3, period_seconds: int = 3600) -> DataFrame:
+    """period_start, rank, square_id, landings, bees: the ``top`` busiest squares of each period.
+
+    Ranked by landings, then distinct bees, then square id. Counts are
+    aggregated first, so the ranking sees at most one row per square per
+    period; the rank filter plans as a per-period group limit.
+    """
+    counts = landing_and_bee_counts(usable, period_seconds).withColumnRenamed("window_start", "period_start")
+    order = Window.partitionBy("period_start").orderBy(
+        F.col("landings").desc(), F.col("bees").desc(), F.col("square_id"))
+    return (counts.withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= F.lit(int(top)))
+            .select("period_start", F.col("rank").cast("int").alias("rank"), "square_id", "landings", "bees"))

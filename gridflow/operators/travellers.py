@@ -95,3 +95,16 @@ def reconcile_travellers(usable: DataFrame, saved: DataFrame, k: int = DEFAULT_K
         F.coalesce("stored_rows", F.lit(0)).cast("bigint").alias("stored_rows"),
         F.coalesce("squares", F.lit(0)).cast("bigint").alias("squares"),
     )
+
+
+def detections_per_hour(detections: DataFrame) -> DataFrame:
+    """hour_start, travellers, total_travellers: new travellers per hour of detection and the running total.
+
+    The running total is a window over hours, one row per hour with a
+    detection, so its size follows the time span, not the population.
+    """
+    hour = (F.col("detected_ts") - F.pmod(F.col("detected_ts"), F.lit(3600))).cast("bigint")
+    per_hour = detections.groupBy(hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("travellers"))
+    running = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_hour.select("hour_start", "travellers",
+                           F.sum("travellers").over(running).cast("bigint").alias("total_travellers"))

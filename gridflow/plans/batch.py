@@ -79,6 +79,13 @@ def late_landings_job(spark: SparkSession, folder: str, window_seconds: int = DE
     return lateness.late_landings(usable, window_seconds, "seq")
 
 
+def busiest_squares_job(spark: SparkSession, folder: str, top: int = 3, period_seconds: int = 3600,
+                        grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """The busiest squares of each hour of the archive, by landings."""
+    usable = landings.usable_landings(read_landings(spark, folder), grid)
+    return counts.busiest_squares(usable, top, period_seconds)
+
+
 # ------------------------------------------------------------- archive checks
 
 def validate_landings_job(spark: SparkSession, folder: str, require_uuid: bool = False,
@@ -118,6 +125,13 @@ def detect_travellers_job(spark: SparkSession, folder: str, k: int = DEFAULT_K,
         "bee_id", "square_count", F.col("detected_order").alias("detected_seq"), "detected_ts")
 
 
+def traveller_detections_per_hour_job(spark: SparkSession, folder: str, k: int = DEFAULT_K,
+                                      grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """How many bees became travellers in each hour of the archive, and how many so far."""
+    usable = landings.usable_landings(read_landings(spark, folder), grid, dedupe=False)
+    return travellers.detections_per_hour(travellers.detect_travellers(usable, k, "seq"))
+
+
 def approx_bee_counts_job(spark: SparkSession, folder: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
                           grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     usable = landings.usable_landings(read_landings(spark, folder), grid, dedupe=False)
