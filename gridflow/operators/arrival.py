@@ -42,13 +42,14 @@ def _maybe_broadcast(small: DataFrame, rows: int) -> DataFrame:
 
 
 def window_close_orders(rows: DataFrame, order_col: str, window_seconds: int) -> tuple[DataFrame, int]:
-    """(window_start, first_order, close_order) for every window present, and their count.
+    """(window_start, first_order, last_order, close_order) for every window present, and their count.
 
     ``close_order`` is the earliest arrival in any strictly later window (null
     for the last window). The result is checkpointed: it is small and used
     by several joins.
     """
-    firsts = rows.groupBy("window_start").agg(F.min(order_col).alias("first_order"))
+    firsts = rows.groupBy("window_start").agg(F.min(order_col).alias("first_order"),
+                                               F.max(order_col).alias("last_order"))
     block = F.floor(F.col("window_start") / F.lit(int(window_seconds) * BLOCK_WINDOWS)).cast("bigint")
     firsts = firsts.withColumn("block", block)
 
@@ -62,7 +63,7 @@ def window_close_orders(rows: DataFrame, order_col: str, window_seconds: int) ->
 
     closes = (
         in_block.join(F.broadcast(block_close), "block")
-        .select("window_start", "first_order",
+        .select("window_start", "first_order", "last_order",
                 F.least("close_in_block", "close_after_block").alias("close_order"))
     )
     ensure_checkpoint_dir(rows.sparkSession)

@@ -175,18 +175,20 @@ class WindowCounter:
 
     def _process_rows(self, rows: DataFrame, epoch_id: int, state: CounterState) -> None:
         order = self.order_col
-        summary = rows.agg(F.min_by("ts", order).alias("first_ts"), F.max(order).alias("max_order")).first()
-        if summary is None or summary["max_order"] is None:
-            self._write_meta(epoch_id, state)
-            return
-        origin = state.origin
+        origin = state.origin if state.origin is not None else self.fixed_origin
         if origin is None:
-            origin = self.fixed_origin if self.fixed_origin is not None else int(summary["first_ts"])
-        max_order = summary["max_order"] if state.max_order is None else max(summary["max_order"], state.max_order)
+            first = rows.agg(F.min_by("ts", order).alias("first_ts")).first()
+            if first is None or first["first_ts"] is None:
+                self._write_meta(epoch_id, state)
+                return
+            origin = int(first["first_ts"])
 
         carry = state.open_window
         windowed = rows.withColumn("window_start", window_start(F.col("ts"), self.window_seconds, origin))
         flagged, closes, n_windows = flag_late(windowed, order, self.window_seconds, carry)
+        if n_windows == 0:
+            self._write_meta(epoch_id, state)
+            return
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # A window holds counted rows exactly when its first arrival is not late.
@@ -194,8 +196,11 @@ class WindowCounter:
             if carry is not None:
                 counted_window = counted_window & (F.col("window_start") >= F.lit(int(carry)))
             spans = closes.agg(F.max("window_start").alias("top"),
-                               F.min(F.when(counted_window, F.col("window_start"))).alias("first")).first()
+                               F.min(F.when(counted_window, F.col("window_start"))).alias("first"),
+                               F.max("last_order").alias("last_order")).first()
             batch_top = spans["top"]
+            max_order = spans["last_order"] if state.max_order is None else max(spans["last_order"],
+                                                                                 state.max_order)
             new_open = batch_top if carry is None else max(carry, batch_top)
             counted = flagged.where(~F.col("is_late"))
             if self.measure == LANDINGS:
