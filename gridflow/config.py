@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -49,15 +48,8 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused folder below the scratch root for one run of a job."""
-    root = scratch_root(spark)
-    name = f"{label}-{uuid.uuid4().hex[:12]}"
-    if root.startswith("file:"):
-        return root + "/" + name
-    if "://" in root:
-        return root + "/" + name
-    path = os.path.join(root, name)
-    return path
+    """A new, unused folder name below the scratch root for one run of a job."""
+    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridflow.config import DEFAULT_GRID, DEFAULT_K, DEFAULT_WINDOW_SECONDS, GridSpec, fresh_folder
 from gridflow.functions.codec import encode_int64
-from gridflow.functions.grid import window_start
 from gridflow.operators.landings import usable_landings
 from gridflow.operators.lines import accepted_lines
 from gridflow.sources.sinks import FolderSink, latest_per_key
