@@ -27,9 +27,10 @@ def write_landing_lines(lines: DataFrame, path: str, files: int | None = None) -
 
     Without ``files`` the number of ranges follows ``spark.sql.shuffle.partitions``
     (adaptive execution may merge small ones), so it grows with the cluster.
+    The folder must not exist yet; nothing already there is replaced.
     """
     ranged = lines.repartitionByRange(files, "seq") if files else lines.repartitionByRange("seq")
-    ranged.sortWithinPartitions("seq").write.mode("overwrite").parquet(path)
+    ranged.sortWithinPartitions("seq").write.mode("errorifexists").parquet(path)
 
 
 def publish_landings_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

@@ -3,8 +3,8 @@
 Two backends share one interface:
 
 * :class:`FolderTravellersTable` keeps the table as parquet files in a
-  folder, one ``load=<n>`` partition per write, so that a write can be
-  replaced as a unit. It needs nothing beyond Spark.
+  folder, one ``version=<v>/load=<n>`` folder per write, so that a write can
+  be replaced as a unit. It needs nothing beyond Spark.
 * :class:`JdbcTravellersTable` keeps it in a database table reached over
   JDBC (for example PostgreSQL with ``id SERIAL PRIMARY KEY``); the driver
   jar must be on the classpath.
@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from gridflow.config import ensure_checkpoint_dir
 from gridflow.operators.records import dedupe_saved_travellers, first_record_per_bee
 
 COLUMNS = ["id", "bee_id", "square_count"]
@@ -34,40 +33,62 @@ def _with_new_ids(rows: DataFrame, after_id: int) -> DataFrame:
 
 
 class FolderTravellersTable:
+    """The travellers table as parquet under ``path``, in ``version=<v>/load=<n>`` folders.
+
+    Readers see the highest version. Replacing or deduplicating the table
+    writes a new version instead of deleting the old one, so the table's
+    root folder is never removed and a reader never sees a half-written
+    table. Within a version, each write is its own ``load`` folder; writing
+    a load again replaces only that folder, which makes replays idempotent.
+    """
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def read(self) -> DataFrame:
+    def _all(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path).select(*COLUMNS)
+            return self.spark.read.parquet(self.path)
         except AnalysisException:
-            return self.spark.createDataFrame([], "id bigint, bee_id string, square_count bigint")
+            return None
 
-    def _read_except(self, load: int) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.path).where(F.col("load") != F.lit(int(load))).select(*COLUMNS)
-        except AnalysisException:
-            return self.spark.createDataFrame([], "id bigint, bee_id string, square_count bigint")
+    def exists(self) -> bool:
+        return self._all() is not None
+
+    def version(self) -> int | None:
+        rows = self._all()
+        if rows is None:
+            return None
+        top = rows.agg(F.max("version").alias("v")).first()["v"]
+        return None if top is None else int(top)
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], "id bigint, bee_id string, square_count bigint")
+
+    def _read(self, version: int | None, except_load: int | None = None) -> DataFrame:
+        rows = self._all()
+        if rows is None or version is None:
+            return self._empty()
+        rows = rows.where(F.col("version") == F.lit(version))
+        if except_load is not None:
+            rows = rows.where(F.col("load") != F.lit(int(except_load)))
+        return rows.select(*COLUMNS)
 
-    def _write_load(self, rows: DataFrame, load: int) -> None:
-        rows.select(*COLUMNS).write.mode("overwrite").parquet(f"{self.path}/load={int(load)}")
+    def read(self) -> DataFrame:
+        return self._read(self.version())
 
-    def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path)
-            return True
-        except AnalysisException:
-            return False
+    def _write(self, rows: DataFrame, version: int, load: int) -> None:
+        rows.select(*COLUMNS).write.mode("overwrite").parquet(f"{self.path}/version={version}/load={int(load)}")
 
     def create(self, rows: DataFrame) -> None:
-        """Load ``rows`` as they are (ids kept) as write number 0; later writes are untouched."""
-        self._write_load(rows, 0)
+        """Load ``rows`` as they are (ids kept) as the first write of the current (or first) version."""
+        self._write(rows, self.version() or 0, 0)
 
     def replace(self, saveable: DataFrame) -> None:
         """Drop the table and create it again with one row per saveable record, duplicates kept."""
+        current = self.version()
         rows = _with_new_ids(saveable.select("bee_id", "square_count"), 0)
-        rows.withColumn("load", F.lit(0)).write.mode("overwrite").partitionBy("load").parquet(self.path)
+        self._write(rows, 0 if current is None else current + 1, 0)
 
     def insert_new(self, saveable: DataFrame, load: int) -> None:
         """Insert bees with no stored row, each once, as write number ``load`` (> 0).
@@ -75,16 +96,17 @@ class FolderTravellersTable:
         A repeated call with the same ``load`` replaces its earlier attempt
         and inserts the same bees.
         """
-        stored = self._read_except(load)
+        version = self.version() or 0
+        stored = self._read(self.version(), except_load=load)
         fresh = first_record_per_bee(saveable).join(stored.select("bee_id").distinct(), "bee_id", "left_anti")
         top = stored.agg(F.max("id").alias("m")).first()["m"]
-        self._write_load(_with_new_ids(fresh, top or 0), load)
+        self._write(_with_new_ids(fresh, top or 0), version, load)
 
     def dedupe(self) -> DataFrame:
-        """Keep each bee's stored row with the smallest id; returns the kept rows."""
-        ensure_checkpoint_dir(self.spark)
-        kept = dedupe_saved_travellers(self.read()).checkpoint(eager=True)
-        kept.withColumn("load", F.lit(0)).write.mode("overwrite").partitionBy("load").parquet(self.path)
+        """Keep each bee's stored row with the smallest id, as a new version; returns the kept rows."""
+        current = self.version()
+        kept = dedupe_saved_travellers(self._read(current))
+        self._write(kept, 0 if current is None else current + 1, 0)
         return self.read()
 
 
