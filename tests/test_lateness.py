@@ -68,3 +68,15 @@ def test_late_line_corrections_add_up(spark):
             want[(w, x + 10 * y)] = want.get((w, x + 10 * y), 0) + 1
         best = w if best is None else max(best, w)
     assert got == want
+
+
+def test_small_blocks_carry_across_blocks(spark, monkeypatch):
+    from gridflow.operators import arrival
+    monkeypatch.setattr(arrival, "BLOCK_WINDOWS", 4)
+    for seed, t in [(21, 3), (22, 7)]:
+        rows = _random_rows(seed, 600)
+        df = spark.createDataFrame(rows, "seq bigint, bee_id string, ts bigint, x double, y double")
+        got = {r["seq"]: (r["bee_id"], r["ts"], r["window_start"], r["open_window_start"])
+               for r in lateness.late_landings(landings.usable_landings(df, dedupe=False), t).collect()}
+        assert got == _brute_late(rows, t)
+        assert len(got) > 10
