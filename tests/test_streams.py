@@ -187,3 +187,32 @@ def test_snapshots_grow_across_batches(spark, scratch):
     snaps = streams.stream_running_counts_job(spark, src, 3, work=os.path.join(scratch, "w"),
                                               max_files_per_trigger=1)
     assert sorted((r["published_batch"], r["landings_so_far"]) for r in snaps.collect()) == [(0, 1), (1, 2), (2, 3)]
+
+
+def _split_table(src_folder, name, order, out_folder, cuts):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+    table = pq.read_table(os.path.join(src_folder, f"{name}.parquet"))
+    table = table.take(pc.sort_indices(table, sort_keys=[(order, "ascending")]))
+    bounds = [0] + [int(c * table.num_rows) for c in cuts] + [table.num_rows]
+    os.makedirs(out_folder, exist_ok=True)
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        pq.write_table(table.slice(lo, hi - lo), os.path.join(out_folder, f"{name}-{i:04d}.parquet"))
+        import time
+        time.sleep(0.05)
+
+
+def test_odd_rows_in_several_batches_match_reference_sql(spark, odd, scratch):
+    from gridflow.plans.sql import reference_sql
+    from tests.helpers import assert_same_rows
+    src = os.path.join(scratch, "in")
+    _split_table(odd, "landings", "seq", src, [0.2, 0.21, 0.6])
+    _split_table(odd, "landing_lines", "record_id", src, [0.33, 0.34, 0.9])
+    late = streams.stream_late_landings_job(spark, src, 3, work=os.path.join(scratch, "l"), max_files_per_trigger=1)
+    assert_same_rows(late, odd, reference_sql("stream_late_landings"))
+    bees = streams.stream_bee_counts_job(spark, src, 3, work=os.path.join(scratch, "b"), max_files_per_trigger=1)
+    assert_same_rows(bees, odd, reference_sql("stream_bee_counts"))
+    travellers = streams.publish_travellers_job(spark, src, 2, work=os.path.join(scratch, "t"), max_files_per_trigger=1)
+    assert_same_rows(travellers, odd, reference_sql("publish_travellers"))
+    visited = streams.stream_visited_squares_job(spark, src, work=os.path.join(scratch, "v"), max_files_per_trigger=1)
+    assert_same_rows(visited, odd, reference_sql("stream_visited_squares"))
