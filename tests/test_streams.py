@@ -216,3 +216,27 @@ def test_odd_rows_in_several_batches_match_reference_sql(spark, odd, scratch):
     assert_same_rows(travellers, odd, reference_sql("publish_travellers"))
     visited = streams.stream_visited_squares_job(spark, src, work=os.path.join(scratch, "v"), max_files_per_trigger=1)
     assert_same_rows(visited, odd, reference_sql("stream_visited_squares"))
+
+
+def test_window_counter_replayed_batch_changes_nothing(spark, scratch):
+    from gridflow.sources.sinks import FolderSink
+    from gridflow.streaming.window_counter import WindowCounter
+    schema = "seq bigint, bee_id string, ts bigint, square_id int"
+    b0 = spark.createDataFrame([(1, "a", 900, 0), (2, "a", 901, 0), (3, "b", 902, 1)], schema)
+    b1 = spark.createDataFrame([(4, "a", 903, 1), (5, "b", 901, 5), (6, "c", 909, 9)], schema)
+    work = os.path.join(scratch, "w")
+    counter = WindowCounter(spark, f"{work}/state", FolderSink(f"{work}/out"), 3, dense=True,
+                            late_sink=FolderSink(f"{work}/late"))
+    counter.process(b0, 0)
+    counter.process(b1, 1)
+    first = sorted(tuple(r) for r in counter.results().collect())
+    counter.process(b1, 1)  # the same batch again, as after a failure before its commit
+    assert sorted(tuple(r) for r in counter.results().collect()) == first
+    late = spark.read.parquet(f"{work}/late").collect()
+    assert [(r["seq"], r["open_window_start"]) for r in late] == [(5, 903)]
+    # Window 909 opened in batch 1, so 900 to 906 are closed and published (906 as zeros).
+    assert {r[0] for r in first} == {900, 903, 906}
+    counter.finish()
+    done = counter.results()
+    assert sorted({r["window_start"] for r in done.collect()}) == [900, 903, 906, 909]
+    assert done.count() == 400
