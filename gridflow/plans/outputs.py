@@ -21,16 +21,24 @@ def _work(spark: SparkSession, work: str | None, label: str) -> str:
 
 # ------------------------------------------------------------ landing lines out
 
-def write_landing_lines(lines: DataFrame, path: str, files: int | None = None) -> None:
+def write_landing_lines(lines: DataFrame, path: str, files: int | None = None, fmt: str = "parquet") -> None:
     """Write lines to a folder in seq order: range-partitioned by seq, sorted within files,
     so reading the files by name replays the landings in arrival order.
 
-    Without ``files`` the number of ranges follows ``spark.sql.shuffle.partitions``
+    ``fmt="parquet"`` keeps seq, record_key and line; ``fmt="text"`` writes the
+    bare CSV lines, one per row, as a sensor feed would carry them. Without
+    ``files`` the number of ranges follows ``spark.sql.shuffle.partitions``
     (adaptive execution may merge small ones), so it grows with the cluster.
     The folder must not exist yet; nothing already there is replaced.
     """
     ranged = lines.repartitionByRange(files, "seq") if files else lines.repartitionByRange("seq")
-    ranged.sortWithinPartitions("seq").write.mode("errorifexists").parquet(path)
+    ordered = ranged.sortWithinPartitions("seq")
+    if fmt == "text":
+        ordered.select("line").write.mode("errorifexists").text(path)
+    elif fmt == "parquet":
+        ordered.write.mode("errorifexists").parquet(path)
+    else:
+        raise ValueError("fmt must be 'parquet' or 'text'")
 
 
 def publish_landings_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

@@ -93,3 +93,20 @@ def test_parse_modes(spark):
         (1, None), (2, "field_count")]
     with pytest.raises(RejectedLinesError):
         parse_landings(bad, on_error="fail")
+
+
+def test_landing_lines_written_as_text_replay_in_order(spark, scratch):
+    import os
+    from gridflow.operators.landings import format_landings
+    from gridflow.operators.lines import accepted_lines
+    from gridflow.plans.outputs import write_landing_lines
+    rows = [(5, "b", 905, 1.5, 2.5), (1, "a", 901, 0.2, 0.3), (3, "a", 903, 9.9, 9.9), (3, "a", 903, 9.9, 9.9),
+            (4, None, 904, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "seq bigint, bee_id string, ts bigint, x double, y double")
+    path = os.path.join(scratch, "lines")
+    write_landing_lines(format_landings(df), path, files=2, fmt="text")
+    files = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    text = [line for f in files for line in open(os.path.join(path, f)).read().splitlines()]
+    assert text == ["a,901,0,0", "a,903,9,9", "b,905,1,2"]
+    back = accepted_lines(spark.createDataFrame(list(enumerate(text)), "record_id bigint, line string"))
+    assert [r["square_id"] for r in back.orderBy("record_id").collect()] == [0, 99, 21]
