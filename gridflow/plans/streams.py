@@ -26,7 +26,7 @@ from gridflow.sources.travellers_table import FolderTravellersTable
 from gridflow.streaming.bee_state import detect_travellers_stream, visited_squares_stream
 from gridflow.streaming.ingest import LineIngest
 from gridflow.streaming.save import TravellerSaver
-from gridflow.streaming.window_counter import BEES, LANDINGS, WindowCounter
+from gridflow.streaming.window_counter import BEES, LANDINGS, SUMMARY, WindowCounter
 
 
 def run_until_done(stream: DataFrame, process, checkpoint: str) -> None:
@@ -107,6 +107,21 @@ def stream_late_landings_job(spark: SparkSession, folder: str, window_seconds: i
     return late.drop("epoch")
 
 
+def stream_window_square_summary_job(spark: SparkSession, folder: str,
+                                     window_seconds: int = DEFAULT_WINDOW_SECONDS, grid: GridSpec = DEFAULT_GRID,
+                                     work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Archive as a stream: landings and distinct bees for every square of every window,
+    first to last, empty windows as zeros, each window published once when it closes."""
+    work = _work(spark, work, "stream-window-square-summary")
+    source = landings_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    counter = WindowCounter(spark, f"{work}/state", FolderSink(f"{work}/summary"), window_seconds, origin=0,
+                            measure=SUMMARY, dense=True, order_col="seq", drop_replays=True, grid=grid)
+    run_until_done(usable_landings(source, grid, dedupe=False), counter.process, f"{work}/checkpoint")
+    counter.finish()
+    return counter.results() or _empty(
+        spark, "window_start bigint, window_end bigint, square_id int, landings bigint, bees bigint")
+
+
 def _line_counter(spark: SparkSession, folder: str, work: str, measure: str, window_seconds: int,
                   grid: GridSpec, max_files_per_trigger: int | None) -> DataFrame:
     source = landing_lines_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)

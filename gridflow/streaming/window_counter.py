@@ -37,6 +37,7 @@ from gridflow.sources.sinks import FolderSink
 
 LANDINGS = "landings"
 BEES = "bees"
+SUMMARY = "summary"  # landings and distinct bees side by side
 
 META_SCHEMA = "open_window bigint, origin bigint, max_order bigint, flushed boolean, partials_epoch bigint"
 
@@ -59,7 +60,8 @@ class WindowCounter:
 
     ``origin``: an integer aligns windows to ``origin + n*T``; ``None``
     aligns them to the ts of the first arrival, fixed by the first batch.
-    ``measure``: ``"landings"`` or ``"bees"`` (distinct bee ids).
+    ``measure``: ``"landings"``, ``"bees"`` (distinct bee ids) or
+    ``"summary"`` (both, side by side).
     ``dense``: publish every square of every window from the first to the
     last, empty ones as zeros. ``as_records``: publish ``window_start,
     record_key, record_value`` with the square id and count as text.
@@ -74,8 +76,8 @@ class WindowCounter:
                  measure: str = LANDINGS, dense: bool = False, as_records: bool = False,
                  late_sink: FolderSink | None = None, order_col: str = "seq",
                  drop_replays: bool = True, grid: GridSpec = DEFAULT_GRID):
-        if measure not in (LANDINGS, BEES):
-            raise ValueError(f"measure must be {LANDINGS!r} or {BEES!r}")
+        if measure not in (LANDINGS, BEES, SUMMARY):
+            raise ValueError(f"measure must be {LANDINGS!r}, {BEES!r} or {SUMMARY!r}")
         self.spark = spark
         self.state_path = state_path.rstrip("/")
         self.sink = sink
@@ -132,29 +134,53 @@ class WindowCounter:
     def _partial_columns(self) -> list[str]:
         if self.measure == LANDINGS:
             return ["window_start", "square_id", "landings"]
-        return ["window_start", "square_id", "bee_id"]
+        if self.measure == BEES:
+            return ["window_start", "square_id", "bee_id"]
+        return ["window_start", "square_id", "bee_id", "landings"]
+
+    def _partials(self, counted: DataFrame) -> DataFrame:
+        """This batch's counted rows reduced to partial rows of the open and closed windows."""
+        if self.measure == LANDINGS:
+            return counted.groupBy("window_start", "square_id").agg(
+                F.count(F.lit(1)).cast("bigint").alias("landings"))
+        if self.measure == BEES:
+            return counted.select("window_start", "square_id", "bee_id").distinct()
+        return counted.groupBy("window_start", "square_id", "bee_id").agg(
+            F.count(F.lit(1)).cast("bigint").alias("landings"))
+
+    def _empty_partials(self) -> DataFrame:
+        types = {"window_start": "bigint", "square_id": "int", "bee_id": "string", "landings": "bigint"}
+        return self.spark.createDataFrame([], ", ".join(f"{c} {types[c]}" for c in self._partial_columns()))
+
+    def _value_columns(self) -> list[str]:
+        return [LANDINGS, BEES] if self.measure == SUMMARY else [self.measure]
 
     def _finalise(self, partials: DataFrame) -> DataFrame:
         """(window, square) counts from partial rows."""
         if self.measure == LANDINGS:
             return partials.groupBy("window_start", "square_id").agg(
                 F.sum("landings").cast("bigint").alias("landings"))
-        return partials.distinct().groupBy("window_start", "square_id").agg(
-            F.count(F.lit(1)).alias("bees"))
+        if self.measure == BEES:
+            return partials.distinct().groupBy("window_start", "square_id").agg(
+                F.count(F.lit(1)).alias("bees"))
+        per_bee = partials.groupBy("window_start", "square_id", "bee_id").agg(F.sum("landings").alias("n"))
+        return per_bee.groupBy("window_start", "square_id").agg(
+            F.sum("n").cast("bigint").alias("landings"), F.count(F.lit(1)).alias("bees"))
 
     def _publishable(self, counts: DataFrame, first: int | None, last: int | None) -> DataFrame:
-        value = self.measure
+        values = self._value_columns()
+        value = values[0]
         if self.dense and first is not None and last is not None and first <= last:
             windows = span_windows(self.spark, first, last, self.window_seconds)
             n_windows = (last - first) // self.window_seconds + 1
-            counts = densify(counts, [value], self.grid, self.window_seconds, windows, n_windows)
+            counts = densify(counts, values, self.grid, self.window_seconds, windows, n_windows)
         else:
             counts = counts.withColumn(
                 "window_end", (F.col("window_start") + F.lit(self.window_seconds)).cast("bigint"))
         if self.as_records:
             return counts.select("window_start", F.col("square_id").cast("string").alias("record_key"),
                                  F.col(value).cast("string").alias("record_value"))
-        return counts.select("window_start", "window_end", "square_id", value)
+        return counts.select("window_start", "window_end", "square_id", *values)
 
     # ------------------------------------------------------------------ batches
 
@@ -202,12 +228,7 @@ class WindowCounter:
             max_order = spans["last_order"] if state.max_order is None else max(spans["last_order"],
                                                                                  state.max_order)
             new_open = batch_top if carry is None else max(carry, batch_top)
-            counted = flagged.where(~F.col("is_late"))
-            if self.measure == LANDINGS:
-                partials = counted.groupBy("window_start", "square_id").agg(
-                    F.count(F.lit(1)).cast("bigint").alias("landings"))
-            else:
-                partials = counted.select("window_start", "square_id", "bee_id").distinct()
+            partials = self._partials(flagged.where(~F.col("is_late")))
             previous = self._open_partials(state)
             if previous is not None:
                 partials = partials.unionByName(previous.select(*self._partial_columns()))
@@ -243,8 +264,7 @@ class WindowCounter:
             return
         partials = self._open_partials(state)
         if partials is None:
-            value = "landings bigint" if self.measure == LANDINGS else "bee_id string"
-            partials = self.spark.createDataFrame([], f"window_start bigint, square_id int, {value}")
+            partials = self._empty_partials()
         counts = self._finalise(partials.select(*self._partial_columns()))
         self.flush_sink.write(self._publishable(counts, state.open_window, state.open_window), state.epoch)
         self._write_meta(state.epoch, CounterState(

@@ -240,3 +240,14 @@ def test_window_counter_replayed_batch_changes_nothing(spark, scratch):
     done = counter.results()
     assert sorted({r["window_start"] for r in done.collect()}) == [900, 903, 906, 909]
     assert done.count() == 400
+
+
+def test_stream_summary_side_by_side_with_gaps(spark, scratch):
+    src = os.path.join(scratch, "in")
+    landing_batches(src, _landings_from_lines(F1))
+    got = streams.stream_window_square_summary_job(spark, src, 3, work=os.path.join(scratch, "w"),
+                                                   max_files_per_trigger=1).collect()
+    assert len(got) == 600
+    nonzero = sorted((r["window_start"], r["square_id"], r["landings"], r["bees"]) for r in got if r["landings"])
+    assert nonzero == [(900, 0, 2, 1), (900, 1, 1, 1), (903, 1, 2, 2), (912, 2, 1, 1), (912, 3, 1, 1),
+                       (915, 99, 1, 1)]
