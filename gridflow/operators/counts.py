@@ -124,13 +124,16 @@ def densify(counts: DataFrame, value_cols: list[str], grid: GridSpec = DEFAULT_G
     entry = F.struct(*[F.col(c).cast("bigint").alias(c) for c in value_cols])
     per_window = counts.groupBy("window_start").agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("square_id"), entry))).alias("cells"))
-    if windows is not None:
-        per_window = windows.select("window_start").join(per_window, "window_start", "left")
     parallelism = counts.sparkSession.sparkContext.defaultParallelism
     parts = parallelism
     if n_windows:
         parts = max(parallelism, -(-n_windows * grid.squares // DENSE_ROWS_PER_TASK))
-    per_window = per_window.repartition(parts, "window_start")
+    if windows is not None:
+        # The spine sets the partitioning; the per-window side is broadcast or shuffled to match it.
+        spine = windows.select("window_start").repartition(parts, "window_start")
+        per_window = spine.join(per_window, "window_start", "left")
+    else:
+        per_window = per_window.repartition(parts, "window_start")
     cell = F.try_element_at(F.col("cells"), F.col("square_id"))
     return per_window.select("window_start", "cells", squares_column(grid)).select(
         "window_start",
