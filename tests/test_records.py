@@ -16,3 +16,16 @@ def test_dedupe_keeps_smallest_id(spark):
     df = spark.createDataFrame(rows, "id bigint, bee_id string, square_count bigint")
     got = sorted(tuple(r) for r in dedupe_saved_travellers(df).collect())
     assert got == [(2, "a", None), (3, "B", 7), (4, "b ", 1), (9, "b", 4)]
+
+
+def test_folder_table_keeps_old_versions(spark, scratch):
+    import os
+    from gridflow.sources.travellers_table import FolderTravellersTable
+    path = os.path.join(scratch, "travellers")
+    table = FolderTravellersTable(spark, path)
+    table.create(spark.createDataFrame([(1, "a", 3), (2, "a", 4)], "id bigint, bee_id string, square_count bigint"))
+    table.dedupe()
+    assert [tuple(r) for r in table.read().collect()] == [(1, "a", 3)]
+    table.replace(spark.createDataFrame([(7, "b", 5)], "record_id bigint, bee_id string, square_count bigint"))
+    assert [(r["bee_id"], r["square_count"]) for r in table.read().collect()] == [("b", 5)]
+    assert sorted(d for d in os.listdir(path) if d.startswith("version=")) == ["version=0", "version=1", "version=2"]
