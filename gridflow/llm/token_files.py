@@ -14,6 +14,7 @@ Blocks are decoded apart from each other, each with a few array operations.
 
 from __future__ import annotations
 
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -36,13 +37,15 @@ NO_ID = -(1 << 63)
 BLOCK_TOKENS = 1 << 16
 CACHED_CHUNKS = 1_000_000
 CACHED_LENGTH = 40
+STOPS = frozenset(".,;:!?")
 
 
 class ChunkEncoder(dict):
     """Token ids of texts, from the tokenizers library.
 
-    The tokenizer drops white space and never joins what it separates, so the
-    ids of a text are those of its chunks; a worker remembers the short ones.
+    The tokenizer drops white space and never joins what it separates, nor a
+    letter and a stop behind it, so the ids of a text are those of its chunks. A
+    worker remembers the ids of short chunks, as little-endian 32-bit integers.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -50,9 +53,17 @@ class ChunkEncoder(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def __missing__(self, chunk: str) -> list[int]:
-        ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+        self.model = self.tokenizer.model
+
+    def __missing__(self, chunk: str) -> bytes:
+        if chunk.isascii() and chunk.isalpha():
+            # Plain words need no normalising or splitting but lower case.
+            word = chunk.lower()
+            ids = self[word] if word != chunk else _packed([token.id for token in self.model.tokenize(word)])
+        elif chunk[-1:] in STOPS and chunk[-2:-1].isascii() and chunk[-2:-1].isalpha():
+            ids = self[chunk[:-1]] + self[chunk[-1]]
+        else:
+            ids = _packed(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
         if len(chunk) <= CACHED_LENGTH:
             if len(self) >= CACHED_CHUNKS:
                 self.clear()
@@ -60,7 +71,12 @@ class ChunkEncoder(dict):
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, (text or "").split(" "))), np.uint64)
+        chunks = (text or "").replace("\n", " ").split(" ")
+        return np.frombuffer(b"".join(map(self.__getitem__, chunks)), "<u4")
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class TokenFileWriter:
@@ -145,7 +161,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId()
         encoder, writer, path = ChunkEncoder(tokenizer_file), None, f"{folder}/{number:06d}-{uuid.uuid4().hex}.tokens"
-        end = np.array([end_id], np.uint64)
+        end = np.array([end_id], "<u4")
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 if writer is None:
