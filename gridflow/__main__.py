@@ -3,7 +3,8 @@
     python -m gridflow landing_counts /data/bees --out /data/out/landing_counts \\
         --param window_seconds=900
 
-Parameters are passed to the job as integers when they look like integers.
+Parameters that look like integers are passed to the job as integers; ``true``
+and ``false`` are passed as such.
 The output folder must not exist yet.
 """
 
@@ -27,6 +28,8 @@ def jobs() -> dict:
 
 
 def _value(text: str):
+    if text in ("true", "false"):
+        return text == "true"
     try:
         return int(text)
     except ValueError:

@@ -21,11 +21,14 @@ DEFAULT_LG_CONFIG_K = 12
 
 def bee_sketches(usable: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS,
                  lg_config_k: int = DEFAULT_LG_CONFIG_K) -> DataFrame:
-    """window_start, square_id, sketch: a mergeable distinct-bee sketch per window and square."""
+    """window_start, square_id, sketch: a mergeable distinct-bee sketch per window and square.
+
+    Sketches leave out empty text, so ids get a prefix.
+    """
     return (
         with_window(usable.select("ts", "square_id", "bee_id"), window_seconds)
         .groupBy("window_start", "square_id")
-        .agg(F.hll_sketch_agg("bee_id", lg_config_k).alias("sketch"))
+        .agg(F.hll_sketch_agg(F.concat(F.lit("#"), "bee_id"), lg_config_k).alias("sketch"))
     )
 
 

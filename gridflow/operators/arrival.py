@@ -62,7 +62,7 @@ def window_close_orders(rows: DataFrame, order_col: str, window_seconds: int) ->
     block_close = blocks.select("block", F.min("block_first").over(later_blocks).alias("close_after_block"))
 
     closes = (
-        in_block.join(F.broadcast(block_close), "block")
+        in_block.join(block_close, "block")
         .select("window_start", "first_order", "last_order",
                 F.least("close_in_block", "close_after_block").alias("close_order"))
     )
@@ -117,16 +117,13 @@ def open_window_at_arrival(late_rows: DataFrame, closes: DataFrame, n_windows: i
         return out.withColumn("bucket", F.col("bucket_d").cast("int")).drop("key_d", "bucket_d")
 
     step_struct = F.struct(F.col("g"), F.col("w"))
-    buckets = (
-        bucketed(steps, "g").groupBy("bucket")
-        .agg(F.collect_list(step_struct).alias("steps"), F.max(step_struct).alias("last"))
-    )
-    previous = Window.orderBy("bucket")
-    buckets = buckets.select(
-        "bucket",
-        F.when(F.lag("last").over(previous).isNull(), F.col("steps"))
-        .otherwise(F.concat(F.array(F.lag("last").over(previous)), F.col("steps"))).alias("steps"),
-    )
+    by_bucket = bucketed(steps, "g").groupBy("bucket")
+    # One row per bucket goes through this window, not the steps.
+    lasts = by_bucket.agg(F.max(step_struct).alias("last"))
+    before = lasts.select("bucket", F.lag("last").over(Window.orderBy("bucket")).alias("before"))
+    buckets = by_bucket.agg(F.collect_list(step_struct).alias("steps")).join(before, "bucket").select(
+        "bucket", F.when(F.col("before").isNull(), F.col("steps"))
+        .otherwise(F.concat(F.array("before"), F.col("steps"))).alias("steps"))
     looked_up = bucketed(late_rows, order_col).join(
         _maybe_broadcast(buckets, n_windows), "bucket", "left")
     order = F.col(order_col)

@@ -38,7 +38,7 @@ def usable_landings(landings: DataFrame, grid: GridSpec = DEFAULT_GRID, dedupe:
             square_of_point(F.col("x"), F.col("y"), grid).alias("square_id"),
         )
     )
-    return usable.dropDuplicates(["seq"]) if dedupe else usable
+    return usable.distinct() if dedupe else usable
 
 
 def validate_landings(landings: DataFrame, grid: GridSpec = DEFAULT_GRID,
@@ -50,7 +50,7 @@ def validate_landings(landings: DataFrame, grid: GridSpec = DEFAULT_GRID,
     )
     if require_uuid:
         reason = reason.when(~is_uuid(F.col("bee_id")), F.lit(BAD_ID))
-    checked = landings.select("seq", reason.alias("reason")).dropDuplicates(["seq"])
+    checked = landings.select("seq", reason.alias("reason")).distinct()
     return checked.select("seq", F.col("reason").isNull().alias("accepted"), "reason")
 
 

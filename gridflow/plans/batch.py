@@ -47,7 +47,8 @@ def landing_counts_anchored_job(spark: SparkSession, folder: str,
     """Landings per square in windows aligned to ``origin`` (default: first arrival's ts)."""
     usable = landings.usable_landings(read_landings(spark, folder), grid)
     if origin is None:
-        origin = counts.first_arrival_origin(usable, "seq") or 0
+        rows = landings.usable_landings(read_landings(spark, folder), grid, dedupe=False)
+        origin = counts.first_arrival_origin(rows, "seq") or 0
     return counts.landing_counts(usable, window_seconds, origin)
 
 

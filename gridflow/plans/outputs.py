@@ -9,7 +9,9 @@ from gridflow.operators import counts
 from gridflow.operators.landings import format_landings
 from gridflow.operators.lines import accepted_lines
 from gridflow.operators.records import saveable_travellers
-from gridflow.sources.tables import read_landing_lines, read_landings, read_saved_travellers, read_traveller_records
+from gridflow.sources.tables import (
+    read_if_written, read_landing_lines, read_landings, read_saved_travellers, read_traveller_records,
+)
 from gridflow.sources.travellers_table import FolderTravellersTable
 
 HOUR = 3600
@@ -72,10 +74,7 @@ def write_count_records(records: DataFrame, path: str) -> None:
     lo, hi = int(span["lo"]), int(span["hi"])
     hour = (F.col("window_start") - F.pmod(F.col("window_start"), F.lit(HOUR))).cast("bigint")
     new = records.withColumn("window_hour", hour)
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
-        stored = None
+    stored = read_if_written(spark, path)
     if stored is not None:
         edge_hours = [lo - lo % HOUR, hi - hi % HOUR]
         keep = stored.where(F.col("window_hour").isin(edge_hours)

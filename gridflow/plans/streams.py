@@ -29,9 +29,9 @@ from gridflow.streaming.save import TravellerSaver
 from gridflow.streaming.window_counter import BEES, LANDINGS, SUMMARY, WindowCounter
 
 
-def run_until_done(stream: DataFrame, process, checkpoint: str) -> None:
+def run_until_done(stream: DataFrame, process, checkpoint: str, mode: str = "append") -> None:
     """Run ``process`` as ``foreachBatch`` over all input available now, then stop."""
-    query = (stream.writeStream.foreachBatch(process)
+    query = (stream.writeStream.outputMode(mode).foreachBatch(process)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -169,9 +169,9 @@ def publish_travellers_job(spark: SparkSession, folder: str, k: int = DEFAULT_K,
 def _visited_job(spark: SparkSession, folder: str, work: str, over_k: int | None, grid: GridSpec,
                  max_files_per_trigger: int | None) -> DataFrame | None:
     source = landings_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
-    updates = visited_squares_stream(usable_landings(source, grid, dedupe=False), over_k, "seq")
+    updates = visited_squares_stream(usable_landings(source, grid, dedupe=False), over_k)
     sink = FolderSink(f"{work}/updates")
-    run_until_done(updates, sink.write, f"{work}/checkpoint")
+    run_until_done(updates, sink.write, f"{work}/checkpoint", "update")
     return sink.read(spark)
 
 

@@ -9,9 +9,10 @@ topic should deduplicate on the record key.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from gridflow.sources.tables import read_if_written
+
 
 class FolderSink:
     def __init__(self, path: str):
@@ -22,10 +23,7 @@ class FolderSink:
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame | None:
         """Everything written so far, with the ``epoch`` that wrote each row."""
-        try:
-            return spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        return read_if_written(spark, self.path)
 
 
 class KafkaSink:

@@ -1,8 +1,8 @@
 """Streaming sources: folders of parquet files and Kafka topics.
 
 A folder source picks up new files as they land; ``max_files_per_trigger``
-bounds a micro-batch. ``name`` selects one table's files out of a shared
-folder (``<name>.parquet`` or ``<name>*.parquet``).
+bounds a micro-batch. ``name`` selects one table out of a shared folder: the
+files ``<name>*.parquet``, or the part files in folders of such names.
 
 The Kafka readers map a topic onto the same columns as the tables. They need
 the ``spark-sql-kafka`` package on the classpath.
@@ -18,11 +18,9 @@ from gridflow import schemas
 def read_folder_stream(spark: SparkSession, folder: str, schema, name: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(folder if name is None else f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def landings_stream(spark: SparkSession, folder: str, name: str | None = "landings",

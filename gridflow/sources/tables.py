@@ -6,6 +6,7 @@ parquet scan (``ReadSchema``) and later filters are pushed into it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,6 +18,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The parquet files under ``path``, or None if nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_landings(spark: SparkSession, folder: str) -> DataFrame:
     """Typed landing archive: seq, bee_id, ts, x, y."""
     return read_table(spark, folder, "landings").select("seq", "bee_id", "ts", "x", "y")

@@ -3,11 +3,10 @@
 Two backends share one interface:
 
 * :class:`FolderTravellersTable` keeps the table as parquet files in a
-  folder, one ``version=<v>/load=<n>`` folder per write, so that a write can
-  be replaced as a unit. It needs nothing beyond Spark.
+  folder. It needs nothing beyond Spark.
 * :class:`JdbcTravellersTable` keeps it in a database table reached over
-  JDBC (for example PostgreSQL with ``id SERIAL PRIMARY KEY``); the driver
-  jar must be on the classpath.
+  JDBC. The table must exist and generate its ids (in PostgreSQL
+  ``id SERIAL PRIMARY KEY``); the driver jar must be on the classpath.
 
 ``insert_new`` is the idempotent merge: it inserts each bee that has no
 stored row yet, once, with the count of its first record, and leaves stored
@@ -17,12 +16,15 @@ for the same records inserts nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
 from gridflow.operators.records import dedupe_saved_travellers, first_record_per_bee
+from gridflow.sources.tables import read_if_written
 
 COLUMNS = ["id", "bee_id", "square_count"]
+SCHEMA = "id bigint, bee_id string, square_count bigint"
 
 
 def _with_new_ids(rows: DataFrame, after_id: int) -> DataFrame:
@@ -33,80 +35,57 @@ def _with_new_ids(rows: DataFrame, after_id: int) -> DataFrame:
 
 
 class FolderTravellersTable:
-    """The travellers table as parquet under ``path``, in ``version=<v>/load=<n>`` folders.
+    """The travellers table as parquet files under ``path``.
 
-    Readers see the highest version. Replacing or deduplicating the table
-    writes a new version instead of deleting the old one, so the table's
-    root folder is never removed and a reader never sees a half-written
-    table. Within a version, each write is its own ``load`` folder; writing
-    a load again replaces only that folder, which makes replays idempotent.
+    Replacing or deduplicating the table writes a new version in a folder of
+    its own, and then names it in ``versions``; readers see the version named
+    last, so they never see a half-written one. Inserts add files to the
+    current version. No write removes anything.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+    def _current(self) -> Row | None:
+        """version and folder of the current version."""
+        versions = read_if_written(self.spark, f"{self.path}/versions")
+        return None if versions is None else versions.orderBy(F.desc("version")).first()
 
     def exists(self) -> bool:
-        return self._all() is not None
-
-    def version(self) -> int | None:
-        rows = self._all()
-        if rows is None:
-            return None
-        top = rows.agg(F.max("version").alias("v")).first()["v"]
-        return None if top is None else int(top)
-
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], "id bigint, bee_id string, square_count bigint")
-
-    def _read(self, version: int | None, except_load: int | None = None) -> DataFrame:
-        rows = self._all()
-        if rows is None or version is None:
-            return self._empty()
-        rows = rows.where(F.col("version") == F.lit(version))
-        if except_load is not None:
-            rows = rows.where(F.col("load") != F.lit(int(except_load)))
-        return rows.select(*COLUMNS)
+        return self._current() is not None
 
     def read(self) -> DataFrame:
-        return self._read(self.version())
-
-    def _write(self, rows: DataFrame, version: int, load: int) -> None:
-        rows.select(*COLUMNS).write.mode("overwrite").parquet(f"{self.path}/version={version}/load={int(load)}")
+        current = self._current()
+        if current is None:
+            return self.spark.createDataFrame([], SCHEMA)
+        return self.spark.read.schema(SCHEMA).parquet(f"{self.path}/{current.folder}")
 
     def create(self, rows: DataFrame) -> None:
-        """Load ``rows`` as they are (ids kept) as the first write of the current (or first) version."""
-        self._write(rows, self.version() or 0, 0)
+        """Make ``rows``, with the ids they have, the table's content."""
+        current = self._current()
+        folder = f"rows-{uuid.uuid4().hex}"
+        rows.select(*COLUMNS).write.parquet(f"{self.path}/{folder}")
+        named = [(0 if current is None else current.version + 1, folder)]
+        (self.spark.createDataFrame(named, "version bigint, folder string").coalesce(1)
+         .write.mode("append").parquet(f"{self.path}/versions"))
 
     def replace(self, saveable: DataFrame) -> None:
-        """Drop the table and create it again with one row per saveable record, duplicates kept."""
-        current = self.version()
-        rows = _with_new_ids(saveable.select("bee_id", "square_count"), 0)
-        self._write(rows, 0 if current is None else current + 1, 0)
-
-    def insert_new(self, saveable: DataFrame, load: int) -> None:
-        """Insert bees with no stored row, each once, as write number ``load`` (> 0).
-
-        A repeated call with the same ``load`` replaces its earlier attempt
-        and inserts the same bees.
-        """
-        version = self.version() or 0
-        stored = self._read(self.version(), except_load=load)
+        """Drop all rows and store one row per saveable record, duplicates kept."""
+        self.create(_with_new_ids(saveable.select("bee_id", "square_count"), 0))
+
+    def insert_new(self, saveable: DataFrame) -> None:
+        """Insert bees with no stored row, each once; a repeated call finds them stored."""
+        if not self.exists():
+            self.create(self.read())
+        stored = self.read()
         fresh = first_record_per_bee(saveable).join(stored.select("bee_id").distinct(), "bee_id", "left_anti")
         top = stored.agg(F.max("id").alias("m")).first()["m"]
-        self._write(_with_new_ids(fresh, top or 0), version, load)
+        _with_new_ids(fresh, top or 0).write.mode("append").parquet(f"{self.path}/{self._current().folder}")
 
     def dedupe(self) -> DataFrame:
         """Keep each bee's stored row with the smallest id, as a new version; returns the kept rows."""
-        current = self.version()
-        kept = dedupe_saved_travellers(self._read(current))
-        self._write(kept, 0 if current is None else current + 1, 0)
+        self.create(dedupe_saved_travellers(self.read()))
         return self.read()
 
 
@@ -125,12 +104,10 @@ class JdbcTravellersTable:
         return self.spark.read.jdbc(self.url, self.table, properties=self.properties).select(*COLUMNS)
 
     def replace(self, saveable: DataFrame) -> None:
-        props = dict(self.properties, createTableColumnTypes="bee_id VARCHAR(255)")
-        _with_new_ids(saveable.select("bee_id", "square_count"), 0).write.jdbc(
-            self.url, self.table, mode="overwrite", properties=props)
+        saveable.select("bee_id", "square_count").write.option("truncate", "true").jdbc(
+            self.url, self.table, mode="overwrite", properties=self.properties)
 
-    def insert_new(self, saveable: DataFrame, load: int) -> None:
-        stored = self.read()
-        fresh = first_record_per_bee(saveable).join(stored.select("bee_id").distinct(), "bee_id", "left_anti")
-        top = stored.agg(F.max("id").alias("m")).first()["m"]
-        _with_new_ids(fresh, top or 0).write.jdbc(self.url, self.table, mode="append", properties=self.properties)
+    def insert_new(self, saveable: DataFrame) -> None:
+        fresh = first_record_per_bee(saveable).join(self.read().select("bee_id").distinct(), "bee_id", "left_anti")
+        fresh.select("bee_id", "square_count").write.jdbc(
+            self.url, self.table, mode="append", properties=self.properties)

@@ -6,10 +6,10 @@ reported is never reported again. The state per bee is small and bounded
 by the grid: at most K squares plus a flag for detection, at most one entry
 per square for visited sets.
 
-Before the shuffle to the state store, each input partition is reduced to
-the first visit of each (bee, square) with ``mapInPandas``. A bee that
-sends a large share of all landings therefore reaches its state function
-as at most one row per square per partition, not as its raw landings.
+For detection, each block of input rows is reduced to the first visit of each
+(bee, square) with ``mapInPandas`` before the shuffle to the state store. A bee
+that sends a large share of all landings therefore reaches its state function
+as at most one row per square per block, not as its raw landings.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridflow.config import DEFAULT_K
@@ -36,25 +36,20 @@ def _reduce(frame: pd.DataFrame) -> pd.DataFrame:
     return frame.drop_duplicates(["bee_id", "square_id"], keep="first")
 
 
-def _first_visits_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    held = None
+def _first_visits_in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        if batch.empty:
-            continue
-        held = _reduce(batch if held is None else pd.concat([held, batch], ignore_index=True))
-    if held is not None and not held.empty:
-        yield held
+        yield _reduce(batch)
 
 
-def first_visits_per_partition(usable: DataFrame, order_col: str) -> DataFrame:
-    """bee_id, square_id, first_order, first_ts: earliest landing per (bee, square) in each partition.
+def first_visits_per_block(usable: DataFrame, order_col: str) -> DataFrame:
+    """bee_id, square_id, first_order, first_ts: earliest landing per (bee, square) in each block of rows.
 
     Stateless, so it runs on streaming input; exact first visits follow
     from taking the minimum again after the shuffle.
     """
     rows = usable.select("bee_id", "square_id", usable[order_col].alias("first_order"),
                          usable["ts"].alias("first_ts"))
-    return rows.mapInPandas(_first_visits_in_partition, FIRST_VISIT_SCHEMA)
+    return rows.mapInPandas(_first_visits_in_batches, FIRST_VISIT_SCHEMA)
 
 
 # -------------------------------------------------------------- detection
@@ -103,7 +98,7 @@ def detect_travellers_stream(usable: DataFrame, k: int = DEFAULT_K, order_col: s
     a second report.
     """
     return (
-        first_visits_per_partition(usable, order_col)
+        first_visits_per_block(usable, order_col)
         .groupBy("bee_id")
         .applyInPandasWithState(_detector(k), DETECTION_SCHEMA, DETECTION_STATE,
                                 "append", GroupStateTimeout.NoTimeout)
@@ -112,35 +107,12 @@ def detect_travellers_stream(usable: DataFrame, k: int = DEFAULT_K, order_col: s
 
 # -------------------------------------------------------------- visited sets
 
-VISITED_SCHEMA = "bee_id string, squares array<int>, square_count bigint"
-VISITED_STATE = "squares array<int>"
-
-
-def _visited(min_count: int):
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        bee = key[0]
-        seen: set[int] = set(int(s) for s in state.get[0]) if state.exists else set()
-        before = len(seen)
-        for chunk in chunks:
-            seen.update(int(s) for s in chunk["square_id"].unique())
-        if len(seen) == before:
-            return
-        squares = sorted(seen)
-        state.update((squares,))
-        if len(squares) >= min_count:
-            yield pd.DataFrame({"bee_id": [bee], "squares": [squares], "square_count": [len(squares)]})
-    return update
-
-
-def visited_squares_stream(usable: DataFrame, over_k: int | None = None, order_col: str = "seq") -> DataFrame:
-    """Streaming: each batch publishes the bees whose visited set grew.
+def visited_squares_stream(usable: DataFrame, over_k: int | None = None) -> DataFrame:
+    """Streaming, in update mode: each batch publishes the bees whose visited set grew.
 
     With ``over_k``, only bees past K distinct squares are published.
     """
-    min_count = 1 if over_k is None else over_k + 1
-    return (
-        first_visits_per_partition(usable, order_col)
-        .groupBy("bee_id")
-        .applyInPandasWithState(_visited(min_count), VISITED_SCHEMA, VISITED_STATE,
-                                "append", GroupStateTimeout.NoTimeout)
-    )
+    visited = (usable.select("bee_id", "square_id").dropDuplicates()
+               .groupBy("bee_id").agg(F.sort_array(F.collect_set("square_id")).alias("squares"))
+               .withColumn("square_count", F.size("squares").cast("bigint")))
+    return visited if over_k is None else visited.where(F.col("square_count") > F.lit(over_k))

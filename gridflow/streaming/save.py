@@ -20,4 +20,4 @@ class TravellerSaver:
         self.table = table
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        self.table.insert_new(saveable_travellers(batch), int(epoch_id) + 1)
+        self.table.insert_new(saveable_travellers(batch))

@@ -16,16 +16,17 @@ state: the open window, the window origin, the largest arrival order seen
 
 Everything a batch writes goes to ``epoch=<batch id>`` folders with
 overwrite, and the state row is written last. A batch run again after a
-failure reads the state of the batches before it and rewrites the same
+failure reads the state of the batch before it and rewrites the same
 output, so no window is lost or published twice across restarts.
-:meth:`WindowCounter.finish` publishes the open window once input ends.
+:meth:`WindowCounter.finish` publishes the open window when input ends, in
+the folder of the next batch. If more input comes, that batch replaces it,
+so stopping and resuming gives what one run would have given.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -34,12 +35,13 @@ from gridflow.operators.arrival import flag_late, open_window_at_arrival
 from gridflow.operators.counts import densify, span_windows
 from gridflow.functions.grid import window_start
 from gridflow.sources.sinks import FolderSink
+from gridflow.sources.tables import read_if_written
 
 LANDINGS = "landings"
 BEES = "bees"
 SUMMARY = "summary"  # landings and distinct bees side by side
 
-META_SCHEMA = "open_window bigint, origin bigint, max_order bigint, flushed boolean, partials_epoch bigint"
+META_SCHEMA = "open_window bigint, origin bigint, max_order bigint, partials_epoch bigint"
 
 
 @dataclass
@@ -48,7 +50,6 @@ class CounterState:
     open_window: int | None = None
     origin: int | None = None
     max_order: int | None = None
-    flushed: bool = False
     partials_epoch: int | None = None
 
 
@@ -66,9 +67,9 @@ class WindowCounter:
     last, empty ones as zeros. ``as_records``: publish ``window_start,
     record_key, record_value`` with the square id and count as text.
     ``late_sink``: where late landings go, with the window open on arrival.
-    ``drop_replays``: drop rows whose order is not beyond what earlier
-    batches saw, and copies with equal order within a batch (for sources
-    where equal order means a copy).
+    ``drop_replays``: drop copies, which have equal order. Batches must then
+    come in order; one that holds an earlier row than the batches before it
+    raises an error, because its windows may be closed already.
     """
 
     def __init__(self, spark: SparkSession, state_path: str, sink: FolderSink,
@@ -90,7 +91,6 @@ class WindowCounter:
         self.order_col = order_col
         self.drop_replays = drop_replays
         self.grid = grid
-        self.flush_sink = FolderSink(self.state_path + "/flushed_output")
 
     # ------------------------------------------------------------------ state
 
@@ -101,34 +101,31 @@ class WindowCounter:
         return self.state_path + "/open"
 
     def load_state(self, before_epoch: int | None = None) -> CounterState:
-        """State left by the latest batch before ``before_epoch`` (all batches if None)."""
-        try:
-            meta = self.spark.read.parquet(self._meta_path())
-        except AnalysisException:
-            return CounterState()
-        if before_epoch is not None:
-            meta = meta.where(F.col("epoch") < F.lit(int(before_epoch)))
-        row = meta.orderBy(F.col("epoch").desc()).limit(1).collect()
-        if not row:
+        """State left by the batch before ``before_epoch`` (by the last batch if None)."""
+        if before_epoch is None:
+            meta = read_if_written(self.spark, self._meta_path())
+            last = None if meta is None else meta.agg(F.max("epoch")).first()[0]
+            before_epoch = 0 if last is None else int(last) + 1
+        if before_epoch == 0:
             return CounterState()
-        r = row[0]
-        return CounterState(epoch=int(r["epoch"]), open_window=r["open_window"], origin=r["origin"],
-                            max_order=r["max_order"], flushed=bool(r["flushed"]),
-                            partials_epoch=r["partials_epoch"])
+        row = self.spark.read.schema(META_SCHEMA).parquet(f"{self._meta_path()}/epoch={before_epoch - 1}").first()
+        return CounterState(epoch=before_epoch - 1, **row.asDict())
 
     def _open_partials(self, state: CounterState) -> DataFrame | None:
-        if state.partials_epoch is None or state.open_window is None or state.flushed:
-            return None
-        try:
-            return self.spark.read.parquet(f"{self._open_path()}/epoch={state.partials_epoch}")
-        except AnalysisException:
+        if state.partials_epoch is None:
             return None
+        return self.spark.read.parquet(f"{self._open_path()}/epoch={state.partials_epoch}")
 
     def _write_meta(self, epoch: int, state: CounterState) -> None:
-        row = [(state.open_window, state.origin, state.max_order, state.flushed, state.partials_epoch)]
+        row = [(state.open_window, state.origin, state.max_order, state.partials_epoch)]
         (self.spark.createDataFrame(row, META_SCHEMA).coalesce(1)
          .write.mode("overwrite").parquet(f"{self._meta_path()}/epoch={int(epoch)}"))
 
+    def _skip(self, epoch: int, state: CounterState) -> None:
+        """Pass the state on from a batch without landings, which closes no window."""
+        self.sink.write(self._publishable(self._finalise(self._empty_partials()), None, None), epoch)
+        self._write_meta(epoch, state)
+
     # ------------------------------------------------------------------ output
 
     def _partial_columns(self) -> list[str]:
@@ -190,11 +187,15 @@ class WindowCounter:
         order = self.order_col
         rows = batch.select(order, "bee_id", "ts", "square_id")
         if self.drop_replays:
-            if state.max_order is not None:
-                rows = rows.where(F.col(order) > F.lit(int(state.max_order)))
-            rows = rows.dropDuplicates([order])
+            rows = rows.distinct()
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if self.drop_replays and state.max_order is not None:
+                if not rows.where(F.col(order) < F.lit(int(state.max_order))).isEmpty():
+                    raise ValueError(f"batch {epoch_id} holds rows with {order} below {state.max_order}, which an earlier"
+                                     " batch has reached; order the files, or read them in one batch")
+                self._process_rows(rows.where(F.col(order) > F.lit(int(state.max_order))), epoch_id, state)
+                return
             self._process_rows(rows, epoch_id, state)
         finally:
             rows.unpersist()
@@ -205,7 +206,7 @@ class WindowCounter:
         if origin is None:
             first = rows.agg(F.min_by("ts", order).alias("first_ts")).first()
             if first is None or first["first_ts"] is None:
-                self._write_meta(epoch_id, state)
+                self._skip(epoch_id, state)
                 return
             origin = int(first["first_ts"])
 
@@ -213,7 +214,7 @@ class WindowCounter:
         windowed = rows.withColumn("window_start", window_start(F.col("ts"), self.window_seconds, origin))
         flagged, closes, n_windows = flag_late(windowed, order, self.window_seconds, carry)
         if n_windows == 0:
-            self._write_meta(epoch_id, state)
+            self._skip(epoch_id, state)
             return
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -251,34 +252,24 @@ class WindowCounter:
         finally:
             flagged.unpersist()
         self._write_meta(epoch_id, CounterState(open_window=new_open, origin=origin, max_order=max_order,
-                                                flushed=False, partials_epoch=epoch_id))
+                                                partials_epoch=epoch_id))
 
     def finish(self) -> None:
-        """Publish the open window once input has ended, and close it.
+        """Publish the open window when input has ended.
 
-        Landings that arrive for it afterwards are late, so a published
-        window is never revised.
+        It goes where the next batch will write, and the state stays as it is:
+        if input goes on, the next batch counts the window to its end.
         """
         state = self.load_state()
-        if state.epoch is None or state.open_window is None or state.flushed:
-            return
         partials = self._open_partials(state)
         if partials is None:
-            partials = self._empty_partials()
+            return
         counts = self._finalise(partials.select(*self._partial_columns()))
-        self.flush_sink.write(self._publishable(counts, state.open_window, state.open_window), state.epoch)
-        self._write_meta(state.epoch, CounterState(
-            open_window=state.open_window + self.window_seconds, origin=state.origin,
-            max_order=state.max_order, flushed=True, partials_epoch=None))
+        self.sink.write(self._publishable(counts, state.open_window, state.open_window), state.epoch + 1)
 
     # ------------------------------------------------------------------ results
 
     def results(self) -> DataFrame | None:
-        """Everything published: closed windows of each batch plus the final flush."""
-        parts = [p for p in (self.sink.read(self.spark), self.flush_sink.read(self.spark)) if p is not None]
-        if not parts:
-            return None
-        out = parts[0].drop("epoch")
-        for p in parts[1:]:
-            out = out.unionByName(p.drop("epoch"))
-        return out
+        """Everything published."""
+        out = self.sink.read(self.spark)
+        return None if out is None else out.drop("epoch")

@@ -66,3 +66,19 @@ def test_running_counts_end_at_totals(spark):
     usable = landings.usable_landings(_landings(spark, rows))
     got = sorted(tuple(r) for r in counts.running_counts(usable, 3).collect())
     assert got == [(900, 0, 900, 2), (900, 0, 902, 3), (900, 55, 901, 1)]
+
+
+def test_estimated_bees_include_an_empty_id(spark):
+    from gridflow.operators.approx import approx_bee_counts
+    rows = spark.createDataFrame([("", 900, 0), ("a", 901, 0), ("b", 902, 0)], "bee_id string, ts bigint, square_id int")
+    assert [r.bees for r in approx_bee_counts(rows, 3).collect()] == [3]
+
+
+def test_backfill_replaces_its_own_windows_only(spark, scratch):
+    from gridflow.plans.outputs import write_count_records
+    schema = "window_start bigint, record_key string, record_value string"
+    path = scratch + "/counts"
+    write_count_records(spark.createDataFrame([(0, "0", "1"), (900, "0", "1"), (7200, "0", "1")], schema), path)
+    write_count_records(spark.createDataFrame([(900, "0", "5")], schema), path)
+    stored = spark.read.parquet(path).select("window_start", "record_value")
+    assert sorted(tuple(r) for r in stored.collect()) == [(0, "1"), (900, "5"), (7200, "1")]

@@ -28,4 +28,5 @@ def test_folder_table_keeps_old_versions(spark, scratch):
     assert [tuple(r) for r in table.read().collect()] == [(1, "a", 3)]
     table.replace(spark.createDataFrame([(7, "b", 5)], "record_id bigint, bee_id string, square_count bigint"))
     assert [(r["bee_id"], r["square_count"]) for r in table.read().collect()] == [("b", 5)]
-    assert sorted(d for d in os.listdir(path) if d.startswith("version=")) == ["version=0", "version=1", "version=2"]
+    kept = [spark.read.parquet(os.path.join(path, d)).count() for d in os.listdir(path) if d.startswith("rows-")]
+    assert sorted(kept) == [1, 1, 2]

@@ -88,7 +88,7 @@ def test_restart_resumes_without_repeating_windows(spark, scratch):
     streams.stream_landing_counts_job(spark, src, 3, work=work, max_files_per_trigger=1)
     landing_batches(src, rows[2:], start=2)
     got = streams.stream_landing_counts_job(spark, src, 3, work=work, max_files_per_trigger=1)
-    # The first run flushed window 903 at its end; after the restart it is closed for good.
+    # The first run published window 903 at its end; the restart replaces it.
     assert _grid(got.collect()) == {900: {0: 2, 1: 1}, 903: {1: 2}, 912: {2: 1, 3: 1}, 915: {99: 1}}
     assert got.groupBy("window_start", "square_id").count().where("count > 1").count() == 0
 
@@ -142,7 +142,7 @@ def test_save_inserts_each_bee_once_and_replays_nothing(spark, scratch):
     from gridflow.operators.records import saveable_travellers
     table = FolderTravellersTable(spark, os.path.join(work, "travellers"))
     replay = spark.read.parquet(os.path.join(src, "traveller_records-0001.parquet"))
-    table.insert_new(saveable_travellers(replay), 2)
+    table.insert_new(saveable_travellers(replay))
     assert sorted(tuple(r) for r in table.read().collect()) == sorted(tuple(r) for r in rows)
 
 
