@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.llm.storage import stored
+
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 WORD = re.compile(r"[^\W\d_]+")
@@ -86,8 +88,8 @@ def train(labelled: DataFrame, sample_rows: int = 20_000, terms_per_kind: int =
         usable = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * sample_rows // rows)
     counts = (usable.select("lang", "text").mapInArrow(_count, "lang string, kind int, term string, n long")
               .groupBy("kind", "term", "lang").agg(F.sum("n").alias("n")))
-    terms = counts.groupBy("kind", "term").agg(F.sum("n").alias("total"), F.map_from_entries(
-        F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
+    terms = stored(counts.groupBy("kind", "term").agg(F.sum("n").alias("total"), F.map_from_entries(
+        F.collect_list(F.struct("lang", "n"))).alias("by_lang")), "language-terms")
     kept = [r for kind in range(LONGEST_GRAM + 1)
             for r in terms.where(F.col("kind") == kind).orderBy(F.desc("total"), "term").limit(terms_per_kind).collect()]
     languages = sorted({lang for r in kept for lang in r.by_lang})
