@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -89,11 +90,17 @@ class PairMerger(dict):
         return sum(map(self.__getitem__, self.chunks(SPACE + text.replace(" ", SPACE))))
 
 
+@cache
+def merger_of(model_file: str) -> PairMerger:
+    """One merger for each worker process, so that later tasks know the chunks of earlier ones."""
+    return PairMerger(model_file)
+
+
 def token_count(text: Column, model_file: str) -> Column:
     """Number of tokens of a text, without special tokens; 0 for null and empty texts."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        merger = PairMerger(model_file)
+        merger = merger_of(model_file)
         for texts in batches:
             yield pa.array(np.fromiter((merger.count(t.as_py()) for t in texts), np.int64, len(texts)))
 
