@@ -48,34 +48,49 @@ def masked_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return total ^ (total >> np.uint64(29))
 
 
+class Places:
+    """Sorted hashes of one mask, with the item and position of each: 16 bytes a word."""
+
+    def __init__(self, mask: str, items: list[tuple[int, np.ndarray]]):
+        self.mask = mask
+        hashes = [masked_hashes(words, mask) for _, words in items]
+        values = np.concatenate([np.empty(0, np.uint64), *hashes])
+        order = np.argsort(values, kind="stable")
+        self.values = values[order]
+        self.item = np.repeat(np.array([n for n, _ in items], np.int32), list(map(len, hashes)))[order]
+        self.at = np.concatenate([np.empty(0, np.int32), *(np.arange(len(h), dtype=np.int32) for h in hashes)])[order]
+        # Most words of a document are ruled out here, without a search.
+        self.bits = np.zeros(1 << _FILTER_BITS, bool)
+        self.bits[values >> np.uint64(64 - _FILTER_BITS)] = True
+
+    def hits(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Item and shift against the text of every place that has a hash of ``words``."""
+        hashes = masked_hashes(words, self.mask)
+        here = np.flatnonzero(self.bits[hashes >> np.uint64(64 - _FILTER_BITS)])
+        first = np.searchsorted(self.values, hashes[here], "left")
+        last = np.searchsorted(self.values, hashes[here], "right")
+        for at, a, b in zip(here.tolist(), first.tolist(), last.tolist(), strict=True):
+            yield from zip(self.item[a:b].tolist(), (at - self.at[a:b]).tolist(), strict=True)
+
+
 class BenchmarkIndex:
     """Masked hashes of benchmark items (item_id, text), and where they come from."""
 
     def __init__(self, items: list[tuple[int, bytes | None]]):
         self.items = [(i, w) for i, w in ((i, words_of(t)) for i, t in items) if len(w) >= SHORTEST_ITEM]
+        by_length = defaultdict(list)
+        for number, (_, words) in enumerate(self.items):
+            by_length[min(len(words), WINDOW)].append((number, words))
+        self.places = [Places(mask, by_length[WINDOW]) for mask in MASKS if WINDOW in by_length]
         # A short item is searched for as a whole.
-        self.masks = [*MASKS, *sorted({"1" * len(w) for _, w in self.items if len(w) < WINDOW})]
-        self.places: list[dict[int, list[tuple[int, int]]]] = []
-        self.filters = []
-        for mask in self.masks:
-            places = defaultdict(list)
-            for number, (_, words) in enumerate(self.items):
-                if (len(words) < WINDOW) == (mask not in MASKS) and (mask in MASKS or len(mask) == len(words)):
-                    for at, value in enumerate(masked_hashes(words, mask).tolist()):
-                        places[value].append((number, at))
-            bits = np.zeros(1 << _FILTER_BITS, bool)
-            bits[np.fromiter(places, np.uint64, len(places)) >> np.uint64(64 - _FILTER_BITS)] = True
-            self.places.append(dict(places))
-            self.filters.append(bits)
+        self.places += [Places("1" * length, same) for length, same in sorted(by_length.items()) if length < WINDOW]
 
     def search(self, text: bytes | None) -> list[dict]:
         """Passages of ``text`` that agree with an item: item_id, first_word, words and agreeing words."""
         words = words_of(text)
         lines = set()  # item, and how far it is shifted against the text
-        for mask, places, bits in zip(self.masks, self.places, self.filters, strict=True):
-            hashes = masked_hashes(words, mask)
-            for at in np.flatnonzero(bits[hashes >> np.uint64(64 - _FILTER_BITS)]).tolist():
-                lines.update((number, at - there) for number, there in places.get(int(hashes[at]), ()))
+        for places in self.places:
+            lines.update(places.hits(words))
         found = []
         for number, shift in sorted(lines):
             item_id, item = self.items[number]
