@@ -143,7 +143,7 @@ def densify(counts: DataFrame, value_cols: list[str], grid: GridSpec = DEFAULT_G
     )
 
 
-def _materialised(counts: DataFrame) -> DataFrame:
+def materialised(counts: DataFrame) -> DataFrame:
     """Counts are read twice (span, then grid); checkpoint them so the input is aggregated once.
 
     They are at most windows x squares rows, whatever the input size.
@@ -159,16 +159,21 @@ def _window_count(span: tuple[int, int] | None, window_seconds: int) -> int | No
 def dense_counts(usable: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS,
                  grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     """All squares, zeros included, for each window holding at least one landing."""
-    counts = _materialised(landing_counts(usable, window_seconds))
+    counts = materialised(landing_counts(usable, window_seconds))
     n_windows = _window_count(window_span(counts), window_seconds)
     return densify(counts, ["landings"], grid, window_seconds, n_windows=n_windows)
 
 
 def gap_filled(spark: SparkSession, counts: DataFrame, value_cols: list[str],
-               window_seconds: int = DEFAULT_WINDOW_SECONDS, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    """Every square of every window from the first to the last window in ``counts``."""
-    counts = _materialised(counts)
-    span = window_span(counts)
+               window_seconds: int = DEFAULT_WINDOW_SECONDS, grid: GridSpec = DEFAULT_GRID,
+               span: tuple[int, int] | None = None) -> DataFrame:
+    """Every square of every window from the first to the last window in ``counts``.
+
+    A caller that has materialised the counts and knows their ``span`` passes it.
+    """
+    if span is None:
+        counts = materialised(counts)
+        span = window_span(counts)
     if span is None:
         return densify(counts, value_cols, grid, window_seconds)
     windows = span_windows(spark, span[0], span[1], window_seconds)

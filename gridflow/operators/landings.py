@@ -61,17 +61,13 @@ def assign_squares(landings: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFr
 
 
 def format_landings(landings: DataFrame) -> DataFrame:
-    """seq, record_key (null), line for each landing with all four values present.
+    """seq, record_key (null), line for each row with all four values present.
 
     Coordinates are floored, not range-checked, so the lines reproduce the
-    archive as sensors would have sent it.
+    archive as sensors would have sent it. Copies of a landing stay copies.
     """
-    return (
-        landings.where(_present(landings))
-        .select(
-            "seq",
-            F.lit(None).cast("string").alias("record_key"),
-            format_line(F.col("bee_id"), F.col("ts"), F.col("x"), F.col("y")).alias("line"),
-        )
-        .dropDuplicates(["seq"])
+    return landings.where(_present(landings)).select(
+        "seq",
+        F.lit(None).cast("string").alias("record_key"),
+        format_line(F.col("bee_id"), F.col("ts"), F.col("x"), F.col("y")).alias("line"),
     )

@@ -31,10 +31,11 @@ def write_landing_lines(lines: DataFrame, path: str, files: int | None = None, f
     bare CSV lines, one per row, as a sensor feed would carry them. Without
     ``files`` the number of ranges follows ``spark.sql.shuffle.partitions``
     (adaptive execution may merge small ones), so it grows with the cluster.
+    A seq that repeats is written once; the ranges bring its copies together.
     The folder must not exist yet; nothing already there is replaced.
     """
     ranged = lines.repartitionByRange(files, "seq") if files else lines.repartitionByRange("seq")
-    ordered = ranged.sortWithinPartitions("seq")
+    ordered = ranged.dropDuplicates(["seq"]).sortWithinPartitions("seq")
     if fmt == "text":
         ordered.select("line").write.mode("errorifexists").text(path)
     elif fmt == "parquet":
@@ -52,26 +53,25 @@ def publish_landings_job(spark: SparkSession, folder: str, work: str | None = No
 
 # ------------------------------------------------------------ backfill
 
-def count_records(spark: SparkSession, accepted: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS,
-                  grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    """window_start, record_key, record_value for every square of every window, first to last."""
-    dense = counts.gap_filled_counts(spark, accepted, window_seconds, grid)
+def count_records(dense: DataFrame) -> DataFrame:
+    """window_start, record_key and record_value for every square and window of ``dense``."""
     return dense.select("window_start", F.col("square_id").cast("string").alias("record_key"),
                         F.col("landings").cast("string").alias("record_value"))
 
 
-def write_count_records(records: DataFrame, path: str) -> None:
+def write_count_records(records: DataFrame, path: str, span: tuple[int, int] | None = None) -> None:
     """Store count records by hour of window start, replacing earlier output for the same windows.
 
     Hours inside the new range are replaced whole; in the first and last
     hour, stored windows outside the new range are kept (materialised first
-    so the job never reads the files it overwrites).
+    so the job never reads the files it overwrites). ``span`` is the first and
+    last window of the records; without it, the records are computed once more.
     """
     spark = records.sparkSession
-    span = records.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
-    if span is None or span["lo"] is None:
+    span = span or counts.window_span(records)
+    if span is None:
         return
-    lo, hi = int(span["lo"]), int(span["hi"])
+    lo, hi = span
     hour = (F.col("window_start") - F.pmod(F.col("window_start"), F.lit(HOUR))).cast("bigint")
     new = records.withColumn("window_hour", hour)
     stored = read_if_written(spark, path)
@@ -91,7 +91,10 @@ def backfill_square_counts_job(spark: SparkSession, folder: str, window_seconds:
     """Recount every window from the raw lines, late lines included, and store the records."""
     work = _work(spark, work, "backfill-square-counts")
     accepted = accepted_lines(read_landing_lines(spark, folder), grid)
-    write_count_records(count_records(spark, accepted, window_seconds, grid), f"{work}/square_counts")
+    counted = counts.materialised(counts.landing_counts(accepted, window_seconds))
+    span = counts.window_span(counted)
+    dense = counts.gap_filled(spark, counted, ["landings"], window_seconds, grid, span)
+    write_count_records(count_records(dense), f"{work}/square_counts", span)
     return spark.read.parquet(f"{work}/square_counts").select("window_start", "record_key", "record_value")
 
 

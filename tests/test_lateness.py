@@ -1,6 +1,6 @@
 import random
 
-from gridflow.operators import landings, lateness, lines
+from gridflow.operators import arrival, landings, lateness, lines
 
 
 def _brute_late(rows, t):
@@ -47,6 +47,11 @@ def test_late_landings_match_running_maximum(spark):
         assert got == _brute_late(rows, t)
 
 
+def test_large_window_tables_are_joined_without_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(arrival, "BROADCAST_WINDOW_LIMIT", 0)
+    test_late_landings_match_running_maximum(spark)
+
+
 def test_late_line_corrections_add_up(spark):
     rnd = random.Random(5)
     raw = []
