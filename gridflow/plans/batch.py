@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridflow.config import DEFAULT_GRID, DEFAULT_K, DEFAULT_WINDOW_SECONDS, GridSpec
-from gridflow.operators import approx, counts, landings, lateness, lines, records, travellers
+from gridflow.operators import approx, counts, landings, lateness, lines, movements, records, travellers
 from gridflow.sources.tables import (
     read_landing_lines, read_landings, read_saved_travellers, read_traveller_records,
 )
@@ -133,6 +133,28 @@ def traveller_detections_per_hour_job(spark: SparkSession, folder: str, k: int =
     return travellers.detections_per_hour(travellers.detect_travellers(usable, k, "seq"))
 
 
+# ------------------------------------------------------------- movements
+
+def locate_bees_job(spark: SparkSession, folder: str, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """Each bee's last known time and square, from the archive and the landing lines."""
+    usable = landings.usable_landings(read_landings(spark, folder), grid, dedupe=False)
+    return movements.locate_bees(usable, lines.accepted_lines(read_landing_lines(spark, folder), grid))
+
+
+def flights_between_squares_job(spark: SparkSession, folder: str, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """How often, and how many, bees flew from each square to each other."""
+    usable = landings.usable_landings(read_landings(spark, folder), grid, dedupe=False)
+    return movements.flights_between_squares(usable)
+
+
+def respelled_bees_job(spark: SparkSession, folder: str, k: int = DEFAULT_K,
+                       grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """Bees whose UUID arrives in several letter cases, and how that splits their squares."""
+    return movements.respelled_bees(lines.accepted_lines(read_landing_lines(spark, folder), grid), k)
+
+
+# ------------------------------------------------------------- estimates
+
 def approx_bee_counts_job(spark: SparkSession, folder: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
                           grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     usable = landings.usable_landings(read_landings(spark, folder), grid, dedupe=False)
