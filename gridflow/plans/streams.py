@@ -7,16 +7,17 @@ returns what the pipeline published, read back from its sink. Running a job
 again with the same ``work`` resumes from the checkpoint; only new input is
 processed.
 
-The same pipelines run on a live feed by giving them a Kafka stream (see
-:mod:`gridflow.sources.streams`) and a processing-time trigger.
+On a live feed, such as a Kafka stream of :mod:`gridflow.sources.streams`,
+:func:`count_live`, :func:`track_live` and :func:`run_live` keep the same
+pipelines running until they are stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.config import DEFAULT_GRID, DEFAULT_K, DEFAULT_WINDOW_SECONDS, GridSpec, fresh_folder
-from gridflow.functions.codec import encode_int64
 from gridflow.operators.landings import usable_landings
 from gridflow.operators.lines import accepted_lines
 from gridflow.sources.sinks import FolderSink, latest_per_key
@@ -24,8 +25,10 @@ from gridflow.sources.streams import landing_lines_stream, landings_stream, trav
 from gridflow.sources.tables import read_saved_travellers
 from gridflow.sources.travellers_table import FolderTravellersTable
 from gridflow.streaming.bee_state import detect_travellers_stream, visited_squares_stream
+from gridflow.streaming.hourly import HourlyDetections
 from gridflow.streaming.ingest import LineIngest
-from gridflow.streaming.save import TravellerSaver
+from gridflow.streaming.live_counts import LiveCounter, with_clock
+from gridflow.streaming.save import TravellerSaver, TravellerTracker, traveller_records
 from gridflow.streaming.window_counter import BEES, LANDINGS, SUMMARY, WindowCounter
 
 
@@ -37,6 +40,12 @@ def run_until_done(stream: DataFrame, process, checkpoint: str, mode: str = "app
     query.awaitTermination()
 
 
+def run_live(stream: DataFrame, process, checkpoint: str, every: str = "1 second") -> StreamingQuery:
+    """Run ``process`` as ``foreachBatch`` on a live feed until the returned query is stopped."""
+    return (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+            .trigger(processingTime=every).start())
+
+
 def _work(spark: SparkSession, work: str | None, label: str) -> str:
     return (work or fresh_folder(spark, label)).rstrip("/")
 
@@ -56,6 +65,14 @@ def _archive_counter(spark: SparkSession, folder: str, work: str, label: str, *,
     return counter
 
 
+def _travellers_table(spark: SparkSession, folder: str, work: str) -> FolderTravellersTable:
+    """The travellers table in ``work``, which starts as the one in ``folder``."""
+    table = FolderTravellersTable(spark, f"{work}/travellers")
+    if not table.exists():
+        table.create(read_saved_travellers(spark, folder))
+    return table
+
+
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -149,6 +166,37 @@ def publish_bee_counts_job(spark: SparkSession, folder: str, window_seconds: int
     return _line_counter(spark, folder, work, BEES, window_seconds, grid, max_files_per_trigger)
 
 
+def _live_counter(spark: SparkSession, work: str, window_seconds: int, grid: GridSpec) -> LiveCounter:
+    return LiveCounter(spark, f"{work}/state", FolderSink(f"{work}/records"), FolderSink(f"{work}/overdue"),
+                       FolderSink(f"{work}/running"), window_seconds, grid)
+
+
+def count_live(lines: DataFrame, work: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
+               grid: GridSpec = DEFAULT_GRID, every: str = "1 second") -> StreamingQuery:
+    """Count a live feed of landing lines until the returned query is stopped.
+
+    Each window's records go to ``work/records`` when its time is up, even if
+    nothing arrives; the open window's counts so far go to ``work/running``
+    every second. Starting again with the same ``work`` goes on where it stopped.
+    """
+    counter = _live_counter(lines.sparkSession, work, window_seconds, grid)
+    return run_live(with_clock(lines), counter.process, f"{work}/checkpoint", every)
+
+
+def live_square_counts_job(spark: SparkSession, folder: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                           grid: GridSpec = DEFAULT_GRID, work: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Recorded landing lines counted as :func:`count_live` counts them live, by when they were received."""
+    work = _work(spark, work, "live-square-counts")
+    source = landing_lines_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    counter = _live_counter(spark, work, window_seconds, grid)
+    run_until_done(source, counter.process, f"{work}/checkpoint")
+    counter.finish()
+    out = counter.sink.read(spark)
+    return out.drop("epoch") if out is not None else _empty(
+        spark, "window_start bigint, record_key string, record_value string")
+
+
 # ------------------------------------------------------------ per-bee state
 
 def publish_travellers_job(spark: SparkSession, folder: str, k: int = DEFAULT_K, grid: GridSpec = DEFAULT_GRID,
@@ -156,9 +204,7 @@ def publish_travellers_job(spark: SparkSession, folder: str, k: int = DEFAULT_K,
     """Landing lines as a stream: each traveller published once as (bee id, K+1 as 8 bytes)."""
     work = _work(spark, work, "publish-travellers")
     source = landing_lines_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
-    detected = detect_travellers_stream(accepted_lines(source, grid), k, "record_id").select(
-        F.col("bee_id").alias("record_key"), encode_int64(F.col("square_count")).alias("record_value"),
-        F.col("detected_order").alias("detected_record_id"))
+    detected = traveller_records(detect_travellers_stream(accepted_lines(source, grid), k, "record_id"))
     sink = FolderSink(f"{work}/travellers")
     run_until_done(detected, sink.write, f"{work}/checkpoint")
     out = sink.read(spark)
@@ -166,6 +212,40 @@ def publish_travellers_job(spark: SparkSession, folder: str, k: int = DEFAULT_K,
         spark, "record_key string, record_value binary, detected_record_id bigint")
 
 
+def traveller_detections_per_hour_stream_job(spark: SparkSession, folder: str, k: int = DEFAULT_K,
+                                             grid: GridSpec = DEFAULT_GRID, work: str | None = None,
+                                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landing lines as a stream: new travellers per hour, republished when an hour's number changes."""
+    work = _work(spark, work, "traveller-detections-per-hour")
+    source = landing_lines_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    hours = HourlyDetections(spark, f"{work}/state", FolderSink(f"{work}/hours"))
+    run_until_done(detect_travellers_stream(accepted_lines(source, grid), k, "record_id"), hours.process,
+                   f"{work}/checkpoint")
+    out = hours.sink.read(spark)
+    if out is None:
+        return _empty(spark, "hour_start bigint, new_travellers bigint")
+    return latest_per_key(out, "hour_start", ["new_travellers"])
+
+
+def track_live(lines: DataFrame, table, work: str, k: int = DEFAULT_K, grid: GridSpec = DEFAULT_GRID,
+               every: str = "1 second") -> StreamingQuery:
+    """Publish travellers of a live feed to ``work/records`` and save them in ``table``, until stopped."""
+    tracker = TravellerTracker(FolderSink(f"{work}/records"), table)
+    return run_live(detect_travellers_stream(accepted_lines(lines, grid), k, "record_id"), tracker.process,
+                    f"{work}/checkpoint", every)
+
+
+def track_travellers_job(spark: SparkSession, folder: str, k: int = DEFAULT_K, grid: GridSpec = DEFAULT_GRID,
+                         work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landing lines as a stream: each traveller published once and saved; returns the travellers table."""
+    work = _work(spark, work, "track-travellers")
+    table = _travellers_table(spark, folder, work)
+    source = landing_lines_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    run_until_done(detect_travellers_stream(accepted_lines(source, grid), k, "record_id"),
+                   TravellerTracker(FolderSink(f"{work}/records"), table).process, f"{work}/checkpoint")
+    return table.read()
+
+
 def _visited_job(spark: SparkSession, folder: str, work: str, over_k: int | None, grid: GridSpec,
                  max_files_per_trigger: int | None) -> DataFrame | None:
     source = landings_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
@@ -262,9 +342,7 @@ def save_travellers_job(spark: SparkSession, folder: str, work: str | None = Non
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Traveller records as a stream, merged into the travellers table; returns the table."""
     work = _work(spark, work, "save-travellers")
-    table = FolderTravellersTable(spark, f"{work}/travellers")
-    if not table.exists():
-        table.create(read_saved_travellers(spark, folder))
+    table = _travellers_table(spark, folder, work)
     source = traveller_records_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
     run_until_done(source, TravellerSaver(table).process, f"{work}/checkpoint")
     return table.read()
