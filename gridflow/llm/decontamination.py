@@ -9,6 +9,7 @@ side: a passage counts if at least four fifths of the words in a window of
 
 from __future__ import annotations
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -32,9 +33,18 @@ _FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) | 1 for i in range(
 _FILTER_BITS = 22
 
 
+def folded(text: bytes) -> bytes:
+    """A UTF-8 text without letter case, each accented letter written in one way (NFC)."""
+    if text.isascii():
+        return text.lower()
+    # Folding can take a letter and its accents apart, so they are composed again after it.
+    composed = unicodedata.normalize("NFC", text.decode("utf-8", "surrogateescape"))
+    return unicodedata.normalize("NFC", composed.casefold()).encode("utf-8", "surrogateescape")
+
+
 def words_of(text: bytes | None) -> np.ndarray:
-    """Hashes of the words of a UTF-8 text; letter case A-Z and ASCII punctuation don't count."""
-    words = (text or b"").lower().translate(_SEPARATORS).split()
+    """Hashes of the words of a UTF-8 text; letter case and ASCII punctuation don't count."""
+    words = folded(text or b"").translate(_SEPARATORS).split()
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 

@@ -1,3 +1,4 @@
+import unicodedata
 from itertools import combinations
 
 from gridflow.llm import decontamination as d
@@ -41,6 +42,15 @@ def test_passages_are_found_and_clean_documents_left(spark):
     assert sorted(r.doc_id for r in d.without_overlaps(docs, benchmark).collect()) == [5, 6, 7, 8, 9]
 
 
+def test_case_and_form_of_accented_letters_do_not_count(spark):
+    item = " ".join(w.replace("a", "é").replace("o", "ΐ").replace("u", "ß") for w in words(30, 5))
+    docs = documents(spark, [item.upper(), unicodedata.normalize("NFD", item), item.replace("é", "e")])
+    benchmark = spark.createDataFrame([(37, item)], BENCHMARK)
+    found = {(r.doc_id, r.item_id, r.words, r.agreeing) for r in d.benchmark_overlaps(docs, benchmark).collect()}
+    assert found == {(0, 37, 30, 30), (1, 37, 30, 30)}
+    assert [r.doc_id for r in d.without_overlaps(docs, benchmark).collect()] == [2]
+
+
 def test_benchmark_in_several_passes(spark, monkeypatch):
     items = [words(20, i) for i in range(12)]
     docs = documents(spark, [" ".join(w) for w in items] + [" ".join(words(90, 99))])
