@@ -11,6 +11,10 @@ such an interval more than once. Its first copy stays; later ones are removed.
 Every longer repeated run is made of the shortest such passages, so only those
 are looked up: for each line the shortest passage that begins with it, and the
 shortest that ends with it.
+
+Only whole, identical lines count. Of a passage that begins or ends inside a
+line, that line stays in every document, and so does the whole passage if its
+other lines have fewer than ``min_words`` words.
 """
 
 from __future__ import annotations
