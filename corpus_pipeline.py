@@ -27,9 +27,19 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group: that with the smallest doc_id.
+
+    A document without an id stays only if no other of its group has one. Of
+    different texts with the same id, the one with the smaller hash comes first;
+    of rows that repeat id and text, any one stays. Texts that aren't alike all
+    stay, also if they share an id.
+    """
+    # The rows are written with their numbers, so that a number means the same row in both uses.
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("number")), "numbered")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", F.xxhash64("doc.text").alias("hash"), "number")
+    groups = simhash.near_duplicates(rows.select(key.alias("doc_id"), "doc.text"))
+    later = groups.where("doc_id.number != component_id.number").select("doc_id.number")
+    return rows.join(later, "number", "left_anti").select("doc.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,0 +1,15 @@
+import corpus_pipeline
+from tests.llm.helpers import DOCS, words
+
+
+def test_null_and_repeated_ids_leave_one_of_each_group(spark):
+    a, b, c, d = (" ".join(words(300, seed)) for seed in range(4))
+    rows = [(1, a), (1, a), (2, a),        # a repeated row and a copy
+            (3, b), (None, b), (None, b),  # copies without an id
+            (None, c), (None, c),          # no copy has an id
+            (2, d), (5, None)]             # another text under the id of a copy that goes
+    docs = spark.createDataFrame([(i, t, None, None, "x") for i, t in rows], DOCS)
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    found = sorted(((r.doc_id, r.text) for r in left.collect()), key=str)
+    assert found == sorted([(1, a), (3, b), (None, c), (2, d), (5, None)], key=str)
