@@ -21,8 +21,14 @@ from gridflow.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language; those without any letters go."""
+    """Documents whose text has a language; those without any letters go.
+
+    If no document names its language, there is none to tell, and every text
+    with letters stays.
+    """
     model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_id.language(F.col("text"), model)["lang_pred"] != language_id.UNDETERMINED)
 
 

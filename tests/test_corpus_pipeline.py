@@ -1,5 +1,7 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from tests.llm.helpers import DOCS, words
+from tests.llm.helpers import DOCS, documents, words
 
 
 def test_null_and_repeated_ids_leave_one_of_each_group(spark):
@@ -13,3 +15,9 @@ def test_null_and_repeated_ids_leave_one_of_each_group(spark):
     assert left.columns == docs.columns
     found = sorted(((r.doc_id, r.text) for r in left.collect()), key=str)
     assert found == sorted([(1, a), (3, b), (None, c), (2, d), (5, None)], key=str)
+
+
+def test_texts_with_letters_stay_if_no_language_is_named(spark):
+    docs = documents(spark, ["some words", "漢字", "12 3.4!", "", None])
+    assert docs.where(F.col("lang").isNotNull()).count() == 0
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 1]
