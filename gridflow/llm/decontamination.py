@@ -4,7 +4,9 @@ Words of documents and benchmark items are hashed through masks that ignore
 some positions, so that a passage is still found after words were replaced.
 Where a document and an item share a hash, their words are compared side by
 side: a passage counts if at least four fifths of the words in a window of
-``WINDOW`` words agree. The masks miss none of these windows.
+``WINDOW`` words agree. The masks miss none of these windows. Shorter items are
+searched for as a whole: one word may differ in those of ``SHORT_WINDOW`` words
+or more, none in those of fewer.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ from pyspark.sql import functions as F
 MASKS = ("10100011111", "111101011", "11010110011")
 WINDOW = 13
 AGREEING = 11
+# The same for items of SHORT_WINDOW words up to WINDOW, of which one word is replaced.
+SHORT_MASKS = ("11111", "110111")
+SHORT_WINDOW = 8
 # Items of fewer words say too little to be searched for.
 SHORTEST_ITEM = 5
 # Benchmark text that one pass over the documents searches for, in bytes.
@@ -90,10 +95,11 @@ class BenchmarkIndex:
         self.items = [(i, w) for i, w in ((i, words_of(t)) for i, t in items) if len(w) >= SHORTEST_ITEM]
         by_length = defaultdict(list)
         for number, (_, words) in enumerate(self.items):
-            by_length[min(len(words), WINDOW)].append((number, words))
-        self.places = [Places(mask, by_length[WINDOW]) for mask in MASKS if WINDOW in by_length]
-        # A short item is searched for as a whole.
-        self.places += [Places("1" * length, same) for length, same in sorted(by_length.items()) if length < WINDOW]
+            length = len(words)
+            by_length[WINDOW if length >= WINDOW else min(length, SHORT_WINDOW)].append((number, words))
+        masks = {WINDOW: MASKS, SHORT_WINDOW: SHORT_MASKS}
+        self.places = [Places(mask, items) for length, items in sorted(by_length.items())
+                       for mask in masks.get(length, ["1" * length])]
 
     def search(self, text: bytes | None) -> list[dict]:
         """Passages of ``text`` that agree with an item: item_id, first_word, words and agreeing words."""
@@ -106,7 +112,7 @@ class BenchmarkIndex:
             item_id, item = self.items[number]
             first, last = max(shift, 0), min(shift + len(item), len(words))
             same = words[first:last] == item[first - shift:last - shift]
-            window, least = (WINDOW, AGREEING) if len(item) >= WINDOW else (len(item), len(item))
+            window, least = (WINDOW, AGREEING) if len(item) >= WINDOW else (len(item), len(item) - (len(item) >= SHORT_WINDOW))
             if len(same) < window:
                 continue
             sums = np.convolve(same, np.ones(window, int), "valid")

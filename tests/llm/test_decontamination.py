@@ -13,6 +13,25 @@ def test_masks_miss_no_window_with_two_other_words():
                    for mask in d.MASKS for at in range(d.WINDOW - len(mask) + 1))
 
 
+def test_short_masks_miss_no_item_with_one_other_word():
+    for length in range(d.SHORT_WINDOW, d.WINDOW):
+        for changed in range(length):
+            assert any(all(mask[i] == "0" or at + i != changed for i in range(len(mask)))
+                       for mask in d.SHORT_MASKS for at in range(length - len(mask) + 1))
+
+
+def test_one_word_of_a_short_item_may_be_replaced():
+    for length in range(5, 13):
+        item = [f"w{i}" for i in range(length)]
+        index = d.BenchmarkIndex([(1, " ".join(item).encode())])
+        for at in range(length):
+            text = ["before", *item[:at], "other", *item[at + 1:], "after"]
+            found = index.search(" ".join(text).encode())
+            assert found == ([{"item_id": 1, "first_word": 1, "words": length, "agreeing": length - 1}] if length >= 8 else [])
+            text[1 + (at + 1) % length] = "another"
+            assert index.search(" ".join(text).encode()) == []
+
+
 def replaced(passage, step):
     return [("other" if i % step == step - 1 else w) for i, w in enumerate(passage)]
 
