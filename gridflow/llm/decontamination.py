@@ -21,6 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.llm.storage import stored
+
 # 1: the word counts, 0: any word. Whichever two words of a window are replaced, one mask fits between them.
 MASKS = ("10100011111", "111101011", "11010110011")
 WINDOW = 13
@@ -125,14 +127,19 @@ class BenchmarkIndex:
         return found
 
 
-def _indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
-    """Indexes over parts of the benchmark, each of about PASS_BYTES of text."""
-    items = benchmark.where("text is not null").select("item_id", F.col("text").cast("binary").alias("text"))
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+def _texts(benchmark: DataFrame) -> DataFrame:
+    """The benchmark's different texts, numbered: however often one is repeated, it is searched for once."""
+    texts = benchmark.where("text is not null").select(F.col("text").cast("binary").alias("text")).distinct()
+    return stored(texts.select(F.monotonically_increasing_id().alias("number"), "text"), "benchmark-texts")
+
+
+def _indexes(texts: DataFrame) -> Iterator[BenchmarkIndex]:
+    """Indexes over parts of the texts (number, text), each of about PASS_BYTES."""
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = size // PASS_BYTES + 1
     for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        yield BenchmarkIndex([(r.item_id, bytes(r.text)) for r in chosen.collect()])
+        chosen = texts.where(F.pmod(F.xxhash64("number"), F.lit(parts)) == part)
+        yield BenchmarkIndex([(r.number, bytes(r.text)) for r in chosen.collect()])
 
 
 def overlaps(text: Column, index: BenchmarkIndex) -> Column:
@@ -156,15 +163,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     with a null one; repeated rows of either table give repeated results; an
     empty table on either side gives an empty result.
     """
-    found = None
-    for index in _indexes(benchmark):
+    texts, found = _texts(benchmark), None
+    for index in _indexes(texts):
         part = docs.select("doc_id", F.inline(overlaps(F.col("text"), index)))
         found = part if found is None else found.union(part)
-    return found
+    items = benchmark.select("item_id", F.col("text").cast("binary").alias("text")).join(texts, "text").select("item_id", "number")
+    return found.withColumnRenamed("item_id", "number").join(items, "number").select(
+        "doc_id", "item_id", "first_word", "words", "agreeing")
 
 
 def without_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no passage with the benchmark, with all their columns."""
-    for index in _indexes(benchmark):
+    for index in _indexes(_texts(benchmark)):
         docs = docs.where(F.size(overlaps(F.col("text"), index)) == 0)
     return docs

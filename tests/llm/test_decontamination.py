@@ -79,6 +79,17 @@ def test_benchmark_in_several_passes(spark, monkeypatch):
     assert [r.doc_id for r in d.without_overlaps(docs, benchmark).collect()] == [12]
 
 
+def test_repeated_items_are_collected_once(spark, monkeypatch):
+    texts = [" ".join(words(20, i)) for i in range(3)]
+    rows = [(i, texts[0]) for i in range(50)] + [(None, texts[1]), (7, texts[1]), (7, texts[1]), (60, texts[2])]
+    docs, benchmark = documents(spark, texts[:2]), spark.createDataFrame(rows, BENCHMARK)
+    collected, build = [], d.BenchmarkIndex.__init__
+    monkeypatch.setattr(d.BenchmarkIndex, "__init__", lambda self, items: collected.extend(items) or build(self, items))
+    found = [(r.doc_id, r.item_id) for r in d.benchmark_overlaps(docs, benchmark).collect()]
+    assert sorted(found, key=str) == sorted([(0, i) for i in range(50)] + [(1, None), (1, 7), (1, 7)], key=str)
+    assert sorted(text.decode() for _, text in collected) == sorted(texts)
+
+
 def test_empty_tables(spark):
     docs, none = documents(spark, ["a b c"]), spark.createDataFrame([], BENCHMARK)
     assert d.benchmark_overlaps(docs, none).collect() == []
