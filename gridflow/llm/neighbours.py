@@ -112,14 +112,17 @@ class Block:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, coder: Coder):
         self.ids, self.vectors = ids, vectors
-        self.norm = np.linalg.norm(vectors, axis=1).max()
+        norms = np.linalg.norm(vectors, axis=1)
+        self.shortest, self.longest = norms.min(), norms.max()
         self.codes = coder.codes(vectors)
         self.indexes = [np.unique(part, return_inverse=True) for part in self.codes.view(np.uint16).T]
 
     def search(self, ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, coder: Coder, k: int) -> list[np.ndarray]:
         """query id, vec_id and score of the k best vectors found for each query."""
+        # The least cosine that reaches the bound: a long vector's, or a short one's if the bound is negative.
+        norm = np.where(bounds < 0, self.shortest, self.longest)
         with np.errstate(invalid="ignore"):
-            radius = coder.radius(bounds / (np.linalg.norm(vectors, axis=1) * self.norm))
+            radius = coder.radius(bounds / (np.linalg.norm(vectors, axis=1) * norm))
         radius[np.isneginf(bounds)] = CODE_BITS
         codes = coder.codes(vectors)
         found = np.zeros((len(ids), len(self.ids)), bool)

@@ -39,6 +39,17 @@ def test_recall_against_all_vectors(spark, monkeypatch):
     assert hits >= 0.9 * 20 * len(found)
 
 
+def test_query_that_points_away_from_vectors_of_uneven_length(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SAMPLE_ROWS", 300)
+    rng = np.random.default_rng(3)
+    vectors = (rng.normal(size=(2000, 32)) * 0.1 + 1) * rng.uniform(0.2, 5, size=(2000, 1))
+    vectors[0] = -1
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = searched(spark.createDataFrame([(*r, None) for r in rows], SCHEMA), 2000, 20)
+    expected = plain_nearest(rows, lambda i: i == 0, 20)
+    assert expected[0][0][1] < 0 and [v for v, _ in found[0]] == [v for v, _ in expected[0]]
+
+
 def test_odd_rows_and_ties(spark):
     nan, inf = float("nan"), float("inf")
     same = [(i, [1.0, 2.0]) for i in range(10, 40)]
