@@ -18,7 +18,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +79,12 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+@cache
+def encoder_of(tokenizer_file: str) -> ChunkEncoder:
+    """One encoder for each worker process, so that later tasks know the chunks of earlier ones."""
+    return ChunkEncoder(tokenizer_file)
+
+
 class TokenFileWriter:
     """Writes documents to one open binary file, a block at a time."""
 
@@ -160,7 +166,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId()
-        encoder, writer, path = ChunkEncoder(tokenizer_file), None, f"{folder}/{number:06d}-{uuid.uuid4().hex}.tokens"
+        encoder, writer, path = encoder_of(tokenizer_file), None, f"{folder}/{number:06d}-{uuid.uuid4().hex}.tokens"
         end = np.array([end_id], "<u4")
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
