@@ -23,13 +23,17 @@ from gridflow.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text has a language; those without any letters go.
 
-    If no document names its language, there is none to tell, and every text
-    with letters stays.
+    The language found in the text is filled in where ``lang`` is missing. If no
+    document names its language, there is none to learn from: every text with
+    letters stays, and ``lang`` stays missing. Rows that repeat all stay.
     """
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language_id.language(F.col("text"), model)["lang_pred"] != language_id.UNDETERMINED)
+    found = docs.select(F.struct("*").alias("doc"), language_id.language(F.col("text"), model)["lang_pred"].alias("found"))
+    lang = F.coalesce("doc.lang", "found").alias("lang")
+    return found.where(F.col("found") != language_id.UNDETERMINED).select(
+        *(lang if name == "lang" else F.col("doc")[name].alias(name) for name in docs.columns))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,18 +53,25 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no passage with the benchmark."""
+    """Documents that share no passage with the benchmark; null and empty texts share none.
+
+    Rows that repeat stay or go together.
+    """
     return decontamination.without_overlaps(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sources mixed by weight; a document taken twice has two rows."""
+    """The sources mixed by weight; a document taken twice has two rows.
+
+    A missing source counts as a source of its own. Texts without words take no
+    part, so a table of only such texts gives an empty mix.
+    """
     mixed = mixing.mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token files of all documents, and what they hold."""
+    """Token files of all documents, and what they hold: one row for each document given, also if ids repeat."""
     return token_files.read_token_files(token_files.write_token_files(docs, tokenizer_file(WORD_TOKENIZER), END_ID))
 
 

@@ -7,44 +7,39 @@ those of four letters that it knows, else to those of three, two or one.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.llm.storage import stored
-
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-WORD = re.compile(r"[^\W\d_]+")
-# A worker forgets the words it has scored when they reach this number.
+# Letters with the marks (accents, vowel signs) behind them.
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+# A worker forgets the unknown words it has scored when they reach this number.
 CACHED_WORDS = 500_000
 SMOOTHING = 0.5
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequency of each known word and letter sequence in each language."""
+    """Log frequency of each known term in each language.
+
+    A row of ``scores`` belongs to each of ``words``, then to each of ``grams``
+    (letter sequences).
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-
-    def score(self, word: str) -> np.ndarray:
-        """One score per language for a lower-case word."""
-        known = self.words.get(word)
-        if known is not None:
-            return known
-        for length in range(LONGEST_GRAM, 0, -1):
-            found = [self.grams[g] for g in _grams(word, length) if g in self.grams]
-            if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+    words: pa.Array
+    grams: pa.Array
+    scores: np.ndarray
 
 
 def _grams(word: str, length: int) -> list[str]:
@@ -74,58 +69,79 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["lang", "kind", "term", "n"])
 
 
-def train(labelled: DataFrame, sample_rows: int = 20_000, terms_per_kind: int = 100_000) -> LanguageModel:
+def train(labelled: DataFrame, sample_rows: int = 20_000) -> LanguageModel:
     """Learn from text and lang of ``labelled``; rows without either are left out.
 
     A model needs no more than a sample: of larger inputs about ``sample_rows``
-    documents are taken, chosen by a hash of the text. It keeps the
-    ``terms_per_kind`` most frequent words and as many letter sequences of each
-    length, so its size is bounded too.
+    documents are taken, chosen by a hash of the text, and rows that repeat
+    count once. The model knows every word of the sample, so the sample bounds
+    its size too.
     """
-    usable = labelled.where("text is not null and lang is not null")
+    usable = labelled.where("text is not null and lang is not null").select("lang", "text")
     rows = usable.count()
     if rows > sample_rows:
         usable = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * sample_rows // rows)
-    counts = (usable.select("lang", "text").mapInArrow(_count, "lang string, kind int, term string, n long")
+    counts = (usable.distinct().mapInArrow(_count, "lang string, kind int, term string, n long")
               .groupBy("kind", "term", "lang").agg(F.sum("n").alias("n")))
-    terms = stored(counts.groupBy("kind", "term").agg(F.sum("n").alias("total"), F.map_from_entries(
-        F.collect_list(F.struct("lang", "n"))).alias("by_lang")), "language-terms")
-    kept = [r for kind in range(LONGEST_GRAM + 1)
-            for r in terms.where(F.col("kind") == kind).orderBy(F.desc("total"), "term").limit(terms_per_kind).collect()]
-    languages = sorted({lang for r in kept for lang in r.by_lang})
-    table = np.array([[r.by_lang.get(lang, 0) for lang in languages] for r in kept], float).reshape(len(kept), len(languages))
-    kinds = np.array([r.kind for r in kept], int)
-    for kind in set(kinds.tolist()):
-        part = table[kinds == kind] + SMOOTHING
-        table[kinds == kind] = np.log(part / part.sum(axis=0))
-    return LanguageModel(languages, {r.term: v for r, v in zip(kept, table) if r.kind == 0},
-                         {r.term: v for r, v in zip(kept, table) if r.kind})
-
-
-class _Scorer(dict):
-    """Row numbers of the words seen so far in a growing table of their scores."""
+    found = (counts.groupBy("kind", "term").agg(F.sort_array(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
+             .select("kind", "term", "by_lang.lang", "by_lang.n").toArrow().sort_by([("kind", "ascending"), ("term", "ascending")]))
+
+    lists = found["lang"].combine_chunks()
+    term_of, langs = lists.value_parent_indices().to_numpy(), lists.flatten().dictionary_encode()
+    languages = sorted(langs.dictionary.to_pylist())
+    place = np.array([languages.index(lang) for lang in langs.dictionary.to_pylist()], int)
+    table = np.full((len(found), len(languages)), SMOOTHING)
+    if len(found):
+        table[term_of, place[langs.indices.to_numpy()]] += found["n"].combine_chunks().flatten().to_numpy()
+    kinds = found["kind"].to_numpy()
+    for kind in range(LONGEST_GRAM + 1):
+        part = slice(*np.searchsorted(kinds, [kind, kind + 1]))
+        table[part] = np.log(table[part] / table[part].sum(axis=0))
+    terms, n_words = found["term"].combine_chunks(), int(np.searchsorted(kinds, 1))
+    return LanguageModel(languages, terms[:n_words], terms[n_words:], table.astype(np.float32))
+
+
+class Scorer:
+    """Languages of texts; remembers the scores of the words that it meets."""
 
     def __init__(self, model: LanguageModel):
-        super().__init__()
-        self.model, self.table = model, np.zeros((1024, len(model.languages)))
+        self.languages, self.table = model.languages, model.scores
+        self.grams = {gram: row for row, gram in enumerate(model.grams.to_pylist(), len(model.words))}
+        self.words = {word: row for row, word in enumerate(model.words.to_pylist())}
+        self.unknown: dict[str, np.ndarray] = {}
 
-    def __missing__(self, word: str) -> int:
-        row = self[word] = len(self)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[row] = self.model.score(word)
-        return row
+    def fall_back(self, word: str) -> np.ndarray:
+        """One score per language for a word that the model doesn't know."""
+        for length in range(LONGEST_GRAM, 0, -1):
+            rows = [self.grams[g] for g in _grams(word, length) if g in self.grams]
+            if rows:
+                return self.table[rows].mean(axis=0)
+        return np.zeros(len(self.languages), np.float32)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = WORD.findall((text or "").lower())
-        if not words or not self.model.languages:
+        if not words or not self.languages:
             return UNDETERMINED, 0.0
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        total = self.table[rows].sum(axis=0)
+        rows = list(map(self.words.get, words))
+        known = [row for row in rows if row is not None]
+        total = self.table[known].sum(axis=0, dtype=float)
+        if len(known) < len(rows):
+            if len(self.unknown) > CACHED_WORDS:
+                self.unknown.clear()
+            for word, row in zip(words, rows, strict=True):
+                if row is None:
+                    scores = self.unknown.get(word)
+                    if scores is None:
+                        scores = self.unknown[word] = self.fall_back(word)
+                    total += scores
         best = int(total.argmax())
-        return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
+        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+
+
+@lru_cache(maxsize=1)
+def scorer_of(shared: Broadcast) -> Scorer:
+    """One scorer for each worker process, so that later tasks know the words of earlier ones."""
+    return Scorer(shared.value)
 
 
 def language(text: Column, model: LanguageModel) -> Column:
@@ -133,12 +149,12 @@ def language(text: Column, model: LanguageModel) -> Column:
 
     A text that is null or has no letter is ``und`` with score 0, as is any
     text if the training rows named no language. Equal scores go to the
-    language that sorts first.
+    language that sorts first. Rows that repeat get equal results.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = _Scorer(shared.value)
+        scorer = scorer_of(shared)
         for texts in batches:
             found = [scorer.predict(t.as_py()) for t in texts]
             yield pa.StructArray.from_arrays(
@@ -146,4 +162,3 @@ def language(text: Column, model: LanguageModel) -> Column:
                 ["lang_pred", "score"])
 
     return F.arrow_udf(run, "lang_pred string, score double")(text)
-
