@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.llm import (decontamination, language_id, line_dedup, mixing, neighbours, simhash, token_counts,
-                          token_files, url_filter, warc)
+from gridflow.llm import (decontamination, fill_in_middle, language_id, line_dedup, mixing, neighbours, sharding, simhash,
+                          token_counts, token_files, url_filter, warc)
 from gridflow.llm.storage import stored
 from gridflow.sources.tables import read_table
 
@@ -25,6 +25,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 # Ends every document in token files.
 END_ID = 1
+SHARDS = 24
 
 
 def tokenizer_file(name: str, tokenizers: str | None = None) -> str:
@@ -94,3 +95,22 @@ def token_files_job(spark: SparkSession, folder: str, tokenizers: str | None = N
 def token_counts_job(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Bytes and tokens of every document."""
     return token_counts.token_counts(read_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL, tokenizers))
+
+
+def fill_in_middle_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with hashes of the new and the restored text."""
+    found = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    output, restored = F.col("output"), fill_in_middle.restore(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(output, 256).alias("output_sha256"),
+                        F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def shards_job(spark: SparkSession, folder: str, shards: int = SHARDS) -> DataFrame:
+    """The shard and slot of every document, in shards of nearly equal numbers of bytes."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash"),
+        (F.octet_length(text) + 8).cast("long").alias("size"))
+    return sharding.assign_shards(docs, shards, F.col("size"), F.col("text_hash")).select(
+        "record.doc_id", "size", "record.text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
