@@ -10,12 +10,10 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +21,8 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 4
 # Letters with the marks (accents, vowel signs) behind them.
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
-# A worker forgets the unknown words it has scored when they reach this number.
-CACHED_WORDS = 500_000
+# A task forgets the unknown words it has scored when they reach this number.
+CACHED_WORDS = 200_000
 SMOOTHING = 0.5
 
 
@@ -138,12 +136,6 @@ class Scorer:
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-@lru_cache(maxsize=1)
-def scorer_of(shared: Broadcast) -> Scorer:
-    """One scorer for each worker process, so that later tasks know the words of earlier ones."""
-    return Scorer(shared.value)
-
-
 def language(text: Column, model: LanguageModel) -> Column:
     """lang_pred and score (the language's probability given the words) of a text.
 
@@ -154,7 +146,7 @@ def language(text: Column, model: LanguageModel) -> Column:
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = scorer_of(shared)
+        scorer = Scorer(shared.value)  # for one task, as it takes memory that later stages need
         for texts in batches:
             found = [scorer.predict(t.as_py()) for t in texts]
             yield pa.StructArray.from_arrays(
