@@ -4,6 +4,14 @@ from pyspark.sql import Column, functions as F
 
 from gridflow.config import GridSpec
 
+# Times further than this from 1970, in seconds, have no place: their windows could end beyond 64 bits.
+TIME_LIMIT = 1 << 61
+
+
+def in_time(ts: Column, latest_ts: int | None = None) -> Column:
+    """Times whose windows have 64-bit bounds and, if given, that aren't after ``latest_ts``."""
+    return ts.between(-TIME_LIMIT, TIME_LIMIT if latest_ts is None else min(TIME_LIMIT, int(latest_ts)))
+
 
 def in_grid_cells(x: Column, y: Column, grid: GridSpec) -> Column:
     """Integer cell coordinates inside the grid (0..width-1, 0..height-1)."""

@@ -4,7 +4,8 @@ A line is accepted when, after trailing commas are removed, it has exactly
 four comma-separated fields (quotes mean nothing), fields 2-4 are base-10
 integers once spaces, tabs and carriage returns around them are trimmed
 (leading zeros and a sign allowed), and x, y lie on the grid. The bee id is
-field 1 exactly as written.
+field 1 exactly as written. A time too large for a window with 64-bit bounds
+counts as no integer.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from gridflow.config import GridSpec
-from gridflow.functions.grid import in_grid_cells, square_of_cell
+from gridflow.functions.grid import in_grid_cells, in_time, square_of_cell
 
 # Characters trimmed around numeric fields.
 NUMBER_PADDING = " \t\r"
@@ -45,9 +46,12 @@ def _once(df: DataFrame, keep: list[str], *columns: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*columns))))
 
 
-def parse_lines(df: DataFrame, grid: GridSpec, require_uuid: bool = False, line_col: str = "line") -> DataFrame:
+def parse_lines(df: DataFrame, grid: GridSpec, require_uuid: bool = False, line_col: str = "line",
+                latest_ts: int | None = None) -> DataFrame:
     """Adds ``bee_id, ts, x, y, square_id, reason`` (null reason = accepted) to ``df``.
 
+    With ``latest_ts``, lines dated after it count as having no integer time.
+
     Each piece (the split, each trimmed field, each integer check) is
     computed once per line, in three generator-separated stages.
     """
@@ -71,7 +75,8 @@ def parse_lines(df: DataFrame, grid: GridSpec, require_uuid: bool = False, line_
     y = F.when(F.col("_ok4"), F.col("_n4"))
     reason = (
         F.when(~F.col("_four"), F.lit(FIELD_COUNT))
-        .when(~(F.col("_ok2") & F.col("_ok3") & F.col("_ok4")) | F.col("_n2").isNull(), F.lit(NOT_INTEGER))
+        .when(~(F.col("_ok2") & F.col("_ok3") & F.col("_ok4")) | ~F.coalesce(in_time(F.col("_n2"), latest_ts), F.lit(False)),
+              F.lit(NOT_INTEGER))
         .when(~F.coalesce(in_grid_cells(x, y, grid), F.lit(False)), F.lit(OUT_OF_GRID))
     )
     if require_uuid:

@@ -5,14 +5,19 @@ has opened. A landing is *late* when a landing that arrived before it (a
 smaller arrival order) already belongs to a later window; the counter has
 closed the landing's window and cannot count it.
 
+With an allowed lateness of L seconds, a window stays open until a landing
+arrives that is dated L seconds or more after the window's end, so several
+windows are open at once. A landing dated ``ts`` therefore closes the windows
+before the one that holds ``ts - L``, its *reach*.
+
 Doing this with a running maximum over all rows in arrival order would need
 a global sort. Instead the work is split by window, whose number depends on
 the time span and T, not on the number of landings:
 
 1. ``first_order(w)``: the earliest arrival in each window (one partial
    aggregate over the rows).
-2. ``close_order(w)``: the earliest arrival in any *later* window, a suffix
-   minimum over the window table, computed blockwise (windows are grouped in
+2. ``close_order(w)``: the earliest arrival whose reach is a *later* window, a
+   suffix minimum over the window table, computed blockwise (windows are grouped in
    blocks of ``BLOCK_WINDOWS`` consecutive window starts; a block holds at
    most that many windows, so no block can be skewed).
 3. A row is late exactly when its order exceeds ``close_order`` of its
@@ -41,45 +46,53 @@ def _maybe_broadcast(small: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(small) if rows <= BROADCAST_WINDOW_LIMIT else small
 
 
-def window_close_orders(rows: DataFrame, order_col: str, window_seconds: int) -> tuple[DataFrame, int]:
-    """(window_start, first_order, last_order, close_order) for every window present, and their count.
+def window_close_orders(rows: DataFrame, order_col: str, window_seconds: int,
+                        lateness_seconds: int = 0) -> tuple[DataFrame, int]:
+    """(window_start, first_order, last_order, last_ts, close_order, next_order) of every window present, and their count.
 
-    ``close_order`` is the earliest arrival in any strictly later window (null
-    for the last window). The result is checkpointed: it is small and used
-    by several joins.
+    ``next_order`` is the earliest arrival in any strictly later window and
+    ``close_order`` the earliest that closes the window (null for windows that
+    stay open); without allowed lateness they are the same. The result is
+    checkpointed: it is small and used by several joins.
     """
-    firsts = rows.groupBy("window_start").agg(F.min(order_col).alias("first_order"),
-                                               F.max(order_col).alias("last_order"))
+    firsts = rows.groupBy("window_start").agg(F.min(order_col).alias("first_order"), F.max(order_col).alias("last_order"),
+                                               F.max("ts").alias("last_ts"))
+    if lateness_seconds:
+        # window_start is on the window grid, whatever its origin, and so is the reach.
+        reach = F.col("window_start") - F.lit(int(window_seconds)) * F.ceil(
+            (F.lit(int(lateness_seconds)) - F.col("ts") + F.col("window_start")) / F.lit(int(window_seconds)))
+        reaches = rows.groupBy(reach.cast("bigint").alias("window_start")).agg(F.min(order_col).alias("reach_order"))
+        firsts = firsts.join(reaches, "window_start", "full_outer")
+    else:
+        firsts = firsts.withColumn("reach_order", F.col("first_order"))
     block = F.floor(F.col("window_start") / F.lit(int(window_seconds) * BLOCK_WINDOWS)).cast("bigint")
     firsts = firsts.withColumn("block", block)
 
     later_in_block = (Window.partitionBy("block").orderBy(F.col("window_start").desc())
                       .rowsBetween(Window.unboundedPreceding, -1))
-    in_block = firsts.withColumn("close_in_block", F.min("first_order").over(later_in_block))
-
-    blocks = firsts.groupBy("block").agg(F.min("first_order").alias("block_first"))
     later_blocks = Window.orderBy(F.col("block").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    block_close = blocks.select("block", F.min("block_first").over(later_blocks).alias("close_after_block"))
-
-    closes = (
-        in_block.join(block_close, "block")
-        .select("window_start", "first_order", "last_order",
-                F.least("close_in_block", "close_after_block").alias("close_order"))
-    )
+    orders = {"close_order": "reach_order", "next_order": "first_order"}
+    in_block = firsts.select("*", *(F.min(of).over(later_in_block).alias(f"{name}_in_block") for name, of in orders.items()))
+    blocks = firsts.groupBy("block").agg(*(F.min(of).alias(of) for of in orders.values()))
+    after = blocks.select("block", *(F.min(of).over(later_blocks).alias(f"{name}_after") for name, of in orders.items()))
+
+    closes = in_block.join(after, "block").where("first_order is not null").select(
+        "window_start", "first_order", "last_order", "last_ts",
+        *(F.least(f"{name}_in_block", f"{name}_after").alias(name) for name in orders))
     ensure_checkpoint_dir(rows.sparkSession)
     closes = closes.checkpoint(eager=True)
     return closes, closes.count()
 
 
-def flag_late(rows: DataFrame, order_col: str, window_seconds: int,
-              carry_open: int | None = None) -> tuple[DataFrame, DataFrame, int]:
+def flag_late(rows: DataFrame, order_col: str, window_seconds: int, carry_open: int | None = None,
+              lateness_seconds: int = 0) -> tuple[DataFrame, DataFrame, int]:
     """Rows with an ``is_late`` column, plus the window table and its size.
 
-    ``rows`` needs ``window_start`` and ``order_col``. ``carry_open`` is the
-    window already open before these rows arrived (for micro-batches of a
-    stream); rows in an earlier window are late whatever their order.
+    ``rows`` needs ``ts``, ``window_start`` and ``order_col``. ``carry_open`` is
+    the first window still open before these rows arrived (for micro-batches of
+    a stream); rows in an earlier window are late whatever their order.
     """
-    closes, n_windows = window_close_orders(rows, order_col, window_seconds)
+    closes, n_windows = window_close_orders(rows, order_col, window_seconds, lateness_seconds)
     joined = rows.join(_maybe_broadcast(closes.select("window_start", "close_order"), n_windows),
                        "window_start", "left")
     late = F.coalesce(F.col(order_col) > F.col("close_order"), F.lit(False))
@@ -102,7 +115,7 @@ def open_window_at_arrival(late_rows: DataFrame, closes: DataFrame, n_windows: i
     """
     steps = (
         closes.select("window_start",
-                      F.least("first_order", F.coalesce("close_order", "first_order")).alias("g"))
+                      F.least("first_order", "next_order").alias("g"))
         .groupBy("g").agg(F.max("window_start").alias("w"))
     )
     block = F.floor(F.col("w") / F.lit(int(window_seconds) * BLOCK_WINDOWS))

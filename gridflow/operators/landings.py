@@ -1,7 +1,8 @@
 """Typed landings: usability, validation, square assignment and formatting.
 
 A landing is *usable* when bee_id, ts, x and y are all present and the point
-lies in [0, width) x [0, height). Rows with equal ``seq`` are exact copies of
+lies in [0, width) x [0, height). A ts too large for a window with 64-bit bounds
+counts as missing. Rows with equal ``seq`` are exact copies of
 one landing; operators that count landings keep one of them.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from gridflow.config import DEFAULT_GRID, GridSpec
-from gridflow.functions.grid import in_grid_points, square_of_point
+from gridflow.functions.grid import in_grid_points, in_time, square_of_point
 from gridflow.functions.lines import BAD_ID, MISSING, OUT_OF_GRID, format_line, is_uuid
 
 
@@ -19,18 +20,24 @@ def _present(df: DataFrame) -> F.Column:
             & F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
-def usable_landings(landings: DataFrame, grid: GridSpec = DEFAULT_GRID, dedupe: bool = True) -> DataFrame:
+def _complete(df: DataFrame, latest_ts: int | None = None) -> F.Column:
+    return _present(df) & in_time(F.col("ts"), latest_ts)
+
+
+def usable_landings(landings: DataFrame, grid: GridSpec = DEFAULT_GRID, dedupe: bool = True,
+                    latest_ts: int | None = None) -> DataFrame:
     """seq, bee_id, ts, square_x, square_y, square_id of each usable landing.
 
     Filter and projection come first so the parquet scan reads four columns
     and the optional copy removal shuffles only narrow rows. Set-based
     consumers (distinct bees, distinct squares, first visits) pass
     ``dedupe=False``: copies cannot change a set, and skipping the dedupe
-    avoids a full shuffle keyed by seq.
+    avoids a full shuffle keyed by seq. ``latest_ts`` leaves out landings dated
+    after it.
     """
     usable = (
         landings
-        .where(_present(landings) & in_grid_points(F.col("x"), F.col("y"), grid))
+        .where(_complete(landings, latest_ts) & in_grid_points(F.col("x"), F.col("y"), grid))
         .select(
             "seq", "bee_id", "ts",
             F.floor("x").cast("int").alias("square_x"),
@@ -45,7 +52,7 @@ def validate_landings(landings: DataFrame, grid: GridSpec = DEFAULT_GRID,
                       require_uuid: bool = False) -> DataFrame:
     """seq, accepted, reason for each distinct seq; reason is the first failing check."""
     reason = (
-        F.when(~_present(landings), F.lit(MISSING))
+        F.when(~_complete(landings), F.lit(MISSING))
         .when(~in_grid_points(F.col("x"), F.col("y"), grid), F.lit(OUT_OF_GRID))
     )
     if require_uuid:

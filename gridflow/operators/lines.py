@@ -30,30 +30,25 @@ def rejection_summary(lines: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFr
     )
 
 
-def parse_landing_lines(lines: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+def parse_landing_lines(lines: DataFrame, grid: GridSpec = DEFAULT_GRID, latest_ts: int | None = None) -> DataFrame:
     """Every record with its typed fields and the first failing check (null when accepted)."""
-    return parse_lines(lines.select("record_id", "line"), grid).select(
+    return parse_lines(lines.select("record_id", "line"), grid, latest_ts=latest_ts).select(
         "record_id", "line", "bee_id", "ts", "x", "y", "square_id", "reason")
 
 
-def accepted_lines(lines: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    """record_id, bee_id, ts, x, y, square_id of each accepted line, repeats included."""
+def accepted_lines(lines: DataFrame, grid: GridSpec = DEFAULT_GRID, latest_ts: int | None = None) -> DataFrame:
+    """record_id, bee_id, ts, x, y, square_id of each accepted line, repeats included.
+
+    Every window between the first and the last landing is reported by some
+    jobs; ``latest_ts`` keeps a line dated far ahead from adding millions.
+    """
     return (
-        parse_landing_lines(lines, grid)
+        parse_landing_lines(lines, grid, latest_ts)
         .where(F.col("reason").isNull())
         .select("record_id", "bee_id", "ts", "x", "y", "square_id")
     )
 
 
-def rejected_lines(lines: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    """record_id, line, reason of each line that is not accepted (the quarantine)."""
-    return (
-        parse_landing_lines(lines, grid)
-        .where(F.col("reason").isNotNull())
-        .select("record_id", "line", "reason")
-    )
-
-
 class RejectedLinesError(ValueError):
     """Raised by :func:`parse_landings` with ``on_error="fail"`` when a line is rejected."""
 

@@ -20,9 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from gridflow.config import DEFAULT_GRID, DEFAULT_K, DEFAULT_WINDOW_SECONDS, GridSpec, fresh_folder
 from gridflow.operators.landings import usable_landings
 from gridflow.operators.lines import accepted_lines
+from gridflow.sources.replay import write_in_order
 from gridflow.sources.sinks import FolderSink, latest_per_key
 from gridflow.sources.streams import landing_lines_stream, landings_stream, traveller_records_stream
-from gridflow.sources.tables import read_saved_travellers
+from gridflow.sources.tables import read_landings, read_saved_travellers
 from gridflow.sources.travellers_table import FolderTravellersTable
 from gridflow.streaming.bee_state import detect_travellers_stream, visited_squares_stream
 from gridflow.streaming.hourly import HourlyDetections
@@ -54,12 +55,13 @@ def _work(spark: SparkSession, work: str | None, label: str) -> str:
 
 def _archive_counter(spark: SparkSession, folder: str, work: str, label: str, *,
                      window_seconds: int, origin: int | None, measure: str, grid: GridSpec,
-                     late: bool = False, max_files_per_trigger: int | None = None) -> WindowCounter:
+                     late: bool = False, max_files_per_trigger: int | None = None,
+                     lateness_seconds: int = 0) -> WindowCounter:
     source = landings_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
     counter = WindowCounter(
         spark, f"{work}/state", FolderSink(f"{work}/counts"), window_seconds, origin=origin,
         measure=measure, late_sink=FolderSink(f"{work}/late") if late else None,
-        order_col="seq", drop_replays=True, grid=grid)
+        order_col="seq", drop_replays=True, grid=grid, lateness_seconds=lateness_seconds)
     run_until_done(usable_landings(source, grid, dedupe=False), counter.process, f"{work}/checkpoint")
     counter.finish()
     return counter
@@ -79,11 +81,15 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
 
 def stream_landing_counts_job(spark: SparkSession, folder: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
                               grid: GridSpec = DEFAULT_GRID, work: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Archive as a stream: landings per square per window, late ones dropped, each window once."""
+                              max_files_per_trigger: int | None = None, lateness_seconds: int = 0) -> DataFrame:
+    """Archive as a stream: landings per square per window, late ones dropped, each window once.
+
+    A window takes landings for ``lateness_seconds`` after its end, by their times.
+    """
     work = _work(spark, work, "stream-landing-counts")
     counter = _archive_counter(spark, folder, work, "counts", window_seconds=window_seconds, origin=0,
-                               measure=LANDINGS, grid=grid, max_files_per_trigger=max_files_per_trigger)
+                               measure=LANDINGS, grid=grid, max_files_per_trigger=max_files_per_trigger,
+                               lateness_seconds=lateness_seconds)
     return counter.results() or _empty(
         spark, "window_start bigint, window_end bigint, square_id int, landings bigint")
 
@@ -113,11 +119,12 @@ def stream_anchored_counts_job(spark: SparkSession, folder: str, window_seconds:
 
 def stream_late_landings_job(spark: SparkSession, folder: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
                              grid: GridSpec = DEFAULT_GRID, work: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, lateness_seconds: int = 0) -> DataFrame:
     """Archive as a stream: the landings a live counter drops, routed to a side output."""
     work = _work(spark, work, "stream-late-landings")
     _archive_counter(spark, folder, work, "counts", window_seconds=window_seconds, origin=0,
-                     measure=LANDINGS, grid=grid, late=True, max_files_per_trigger=max_files_per_trigger)
+                     measure=LANDINGS, grid=grid, late=True, max_files_per_trigger=max_files_per_trigger,
+                     lateness_seconds=lateness_seconds)
     late = FolderSink(f"{work}/late").read(spark)
     if late is None:
         return _empty(spark, "seq bigint, bee_id string, ts bigint, window_start bigint, open_window_start bigint")
@@ -287,37 +294,38 @@ def stream_over_threshold_job(spark: SparkSession, folder: str, k: int = DEFAULT
 
 # ------------------------------------------------------------ running snapshots
 
+def _running_counter(spark: SparkSession, work: str, window_seconds: int, grid: GridSpec) -> WindowCounter:
+    return WindowCounter(spark, f"{work}/state", FolderSink(f"{work}/counts"), window_seconds, grid=grid,
+                         running_sink=FolderSink(f"{work}/snapshots"))
+
+
+def snapshots_live(landings: DataFrame, work: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                   grid: GridSpec = DEFAULT_GRID, every: str = "1 second") -> StreamingQuery:
+    """Publish the open window's counts so far of a live stream of usable landings, until the query is stopped.
+
+    A snapshot goes to ``work/snapshots`` at each interval in which landings have
+    arrived; between them the counts stay as they are. Windows go to
+    ``work/counts`` when they close.
+    """
+    counter = _running_counter(landings.sparkSession, work, window_seconds, grid)
+    return run_live(landings, counter.process, f"{work}/checkpoint", every)
+
+
 def stream_running_counts_job(spark: SparkSession, folder: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
-                              grid: GridSpec = DEFAULT_GRID, work: str | None = None,
-                              max_files_per_trigger: int | None = None,
-                              every: str | None = None) -> DataFrame:
-    """Archive as a stream: running counts of each square's window, republished as they grow.
-
-    Update mode emits the (window, square) counts changed by each trigger,
-    without resetting them; with ``every="1 second"`` the query triggers on
-    wall-clock time, as a live feed wants. The watermark (one window length)
-    lets Spark drop the state of old windows; copies of a landing (equal
-    seq, hence equal time) are dropped within it. Returns every published
-    snapshot with the batch that published it.
+                              grid: GridSpec = DEFAULT_GRID, work: str | None = None, snapshots: int = 8) -> DataFrame:
+    """The archive replayed in arrival order: every square's landings so far in the open window, ``snapshots`` times.
+
+    Each part of the archive stands for what arrives between two snapshots of
+    :func:`snapshots_live`; the query ends with the archive. Returns window_start,
+    square_id, landings_so_far and published_batch; counts are never reset
+    within a window.
     """
     work = _work(spark, work, "stream-running-counts")
-    source = landings_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
-    usable = usable_landings(source, grid, dedupe=False)
-    snapshots = (
-        usable.withColumn("event_time", F.timestamp_seconds("ts"))
-        .withWatermark("event_time", f"{int(window_seconds)} seconds")
-        .dropDuplicatesWithinWatermark(["seq"])
-        .groupBy(F.window("event_time", f"{int(window_seconds)} seconds"), "square_id")
-        .agg(F.count(F.lit(1)).alias("landings_so_far"))
-        .select(F.unix_seconds(F.col("window.start")).alias("window_start"), "square_id", "landings_so_far")
-    )
-    sink = FolderSink(f"{work}/snapshots")
-    writer = (snapshots.writeStream.outputMode("update").foreachBatch(sink.write)
-              .option("checkpointLocation", f"{work}/checkpoint"))
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.start()
-    query.awaitTermination()
-    out = sink.read(spark)
+    write_in_order(read_landings(spark, folder), "seq", f"{work}/replay", snapshots)
+    source = landings_stream(spark, f"{work}/replay", name="part", max_files_per_trigger=1)
+    counter = _running_counter(spark, work, window_seconds, grid)
+    run_until_done(usable_landings(source, grid, dedupe=False), counter.process, f"{work}/checkpoint")
+    out = counter.running_sink.read(spark)
     if out is None:
         return _empty(spark, "window_start bigint, square_id int, landings_so_far bigint, published_batch bigint")
     return out.withColumnRenamed("epoch", "published_batch")

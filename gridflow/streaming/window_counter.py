@@ -2,23 +2,27 @@
 
 A live counter keeps one window open, the latest one any landing has
 opened so far. A landing in an earlier window is late and is not counted;
-a window is final, and published, as soon as a later window opens. Spark's
-event-time watermark only approximates this: it advances once per
-micro-batch and trails by one batch, so it would count some late landings
+a window is final, and published, as soon as a later window opens. With an
+allowed lateness, windows stay open that much longer, so several are open at
+once. Spark's event-time watermark only approximates this: it advances once
+per micro-batch and trails by one batch, so it would count some late landings
 and publish windows at other times.
 
 :class:`WindowCounter` is a ``foreachBatch`` function that applies the
 exact rule. Within a micro-batch it uses the blockwise lateness operator of
 :mod:`gridflow.operators.arrival`; across micro-batches it carries a small
-state: the open window, the window origin, the largest arrival order seen
-(so replayed copies are dropped), and the open window's partial counts
+state: the first open window, the window origin, the largest arrival order
+seen (so replayed copies are dropped), and the open windows' partial counts
 (squares, or square and bee pairs for distinct-bee counts).
 
+A quiet feed closes no windows by itself. :func:`with_ticks` adds rows that
+move the clock without being landings.
+
 Everything a batch writes goes to ``epoch=<batch id>`` folders with
 overwrite, and the state row is written last. A batch run again after a
 failure reads the state of the batch before it and rewrites the same
 output, so no window is lost or published twice across restarts.
-:meth:`WindowCounter.finish` publishes the open window when input ends, in
+:meth:`WindowCounter.finish` publishes the open windows when input ends, in
 the folder of the next batch. If more input comes, that batch replaces it,
 so stopping and resuming gives what one run would have given.
 """
@@ -41,13 +45,26 @@ LANDINGS = "landings"
 BEES = "bees"
 SUMMARY = "summary"  # landings and distinct bees side by side
 
-META_SCHEMA = "open_window bigint, origin bigint, max_order bigint, partials_epoch bigint"
+META_SCHEMA = ("open_window bigint, top_window bigint, next_window bigint, origin bigint, max_order bigint, "
+               "partials_epoch bigint")
+
+
+def with_ticks(landings: DataFrame, ticks: DataFrame, order_col: str = "seq") -> DataFrame:
+    """Landings and the clock's ``ticks`` (``order_col``, ``ts``), which have no bee and no square.
+
+    A tick closes the windows that a landing of its time would close, and adds
+    to no count. Ticks share the landings' arrival order.
+    """
+    return landings.select(order_col, "bee_id", "ts", "square_id").unionByName(ticks.select(order_col, "ts"),
+                                                                             allowMissingColumns=True)
 
 
 @dataclass
 class CounterState:
     epoch: int | None = None
-    open_window: int | None = None
+    open_window: int | None = None  # the first window that still takes landings
+    top_window: int | None = None  # the latest window opened
+    next_window: int | None = None  # the next to publish, once one has been published
     origin: int | None = None
     max_order: int | None = None
     partials_epoch: int | None = None
@@ -57,7 +74,7 @@ class WindowCounter:
     """Exact live counts per square per tumbling window over a stream of usable landings.
 
     Input batches need ``order_col`` (arrival order), ``bee_id``, ``ts`` and
-    ``square_id``.
+    ``square_id`` (null: a tick of the clock).
 
     ``origin``: an integer aligns windows to ``origin + n*T``; ``None``
     aligns them to the ts of the first arrival, fixed by the first batch.
@@ -67,6 +84,10 @@ class WindowCounter:
     last, empty ones as zeros. ``as_records``: publish ``window_start,
     record_key, record_value`` with the square id and count as text.
     ``late_sink``: where late landings go, with the window open on arrival.
+    ``running_sink``: where each batch puts the counts so far of every square
+    of the windows still open.
+    ``lateness_seconds``: how long after its end a window still takes landings,
+    by the times of the landings that arrive.
     ``drop_replays``: drop copies, which have equal order. Batches must then
     come in order; one that holds an earlier row than the batches before it
     raises an error, because its windows may be closed already.
@@ -76,13 +97,16 @@ class WindowCounter:
                  window_seconds: int = DEFAULT_WINDOW_SECONDS, origin: int | None = 0,
                  measure: str = LANDINGS, dense: bool = False, as_records: bool = False,
                  late_sink: FolderSink | None = None, order_col: str = "seq",
-                 drop_replays: bool = True, grid: GridSpec = DEFAULT_GRID):
+                 drop_replays: bool = True, grid: GridSpec = DEFAULT_GRID,
+                 running_sink: FolderSink | None = None, lateness_seconds: int = 0):
         if measure not in (LANDINGS, BEES, SUMMARY):
             raise ValueError(f"measure must be {LANDINGS!r}, {BEES!r} or {SUMMARY!r}")
         self.spark = spark
         self.state_path = state_path.rstrip("/")
         self.sink = sink
         self.late_sink = late_sink
+        self.running_sink = running_sink
+        self.lateness_seconds = int(lateness_seconds)
         self.window_seconds = int(window_seconds)
         self.fixed_origin = origin
         self.measure = measure
@@ -117,7 +141,8 @@ class WindowCounter:
         return self.spark.read.parquet(f"{self._open_path()}/epoch={state.partials_epoch}")
 
     def _write_meta(self, epoch: int, state: CounterState) -> None:
-        row = [(state.open_window, state.origin, state.max_order, state.partials_epoch)]
+        row = [(state.open_window, state.top_window, state.next_window, state.origin, state.max_order,
+                state.partials_epoch)]
         (self.spark.createDataFrame(row, META_SCHEMA).coalesce(1)
          .write.mode("overwrite").parquet(f"{self._meta_path()}/epoch={int(epoch)}"))
 
@@ -167,6 +192,8 @@ class WindowCounter:
     def _publishable(self, counts: DataFrame, first: int | None, last: int | None) -> DataFrame:
         values = self._value_columns()
         value = values[0]
+        if first is None or last is None or first > last:
+            counts = counts.limit(0)
         if self.dense and first is not None and last is not None and first <= last:
             windows = span_windows(self.spark, first, last, self.window_seconds)
             n_windows = (last - first) // self.window_seconds + 1
@@ -212,60 +239,69 @@ class WindowCounter:
 
         carry = state.open_window
         windowed = rows.withColumn("window_start", window_start(F.col("ts"), self.window_seconds, origin))
-        flagged, closes, n_windows = flag_late(windowed, order, self.window_seconds, carry)
+        flagged, closes, n_windows = flag_late(windowed, order, self.window_seconds, carry, self.lateness_seconds)
         if n_windows == 0:
             self._skip(epoch_id, state)
             return
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            # A window holds counted rows exactly when its first arrival is not late.
-            counted_window = (F.col("close_order").isNull() | (F.col("first_order") < F.col("close_order")))
-            if carry is not None:
-                counted_window = counted_window & (F.col("window_start") >= F.lit(int(carry)))
-            spans = closes.agg(F.max("window_start").alias("top"),
-                               F.min(F.when(counted_window, F.col("window_start"))).alias("first"),
-                               F.max("last_order").alias("last_order")).first()
-            batch_top = spans["top"]
-            max_order = spans["last_order"] if state.max_order is None else max(spans["last_order"],
-                                                                                 state.max_order)
-            new_open = batch_top if carry is None else max(carry, batch_top)
-            partials = self._partials(flagged.where(~F.col("is_late")))
+            ends = closes.agg(F.max("window_start").alias("top"), F.max("last_ts").alias("ts"),
+                              F.max("last_order").alias("order")).first()
+            reach = ends["ts"] - self.lateness_seconds
+            opened = reach - (reach - origin) % self.window_seconds
+            opened = opened if carry is None else max(carry, opened)
+            top = ends["top"] if state.top_window is None else max(state.top_window, ends["top"])
+            max_order = ends["order"] if state.max_order is None else max(ends["order"], state.max_order)
+
+            partials = self._partials(flagged.where(~F.col("is_late") & F.col("square_id").isNotNull()))
             previous = self._open_partials(state)
             if previous is not None:
                 partials = partials.unionByName(previous.select(*self._partial_columns()))
             partials = partials.persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                closed = self._finalise(partials.where(F.col("window_start") < F.lit(new_open)))
-                first_closed = carry if carry is not None else spans["first"]
-                last_closed = new_open - self.window_seconds
-                self.sink.write(self._publishable(closed, first_closed, last_closed), epoch_id)
-                still_open = partials.where(F.col("window_start") == F.lit(new_open))
+                is_open = F.col("window_start") >= F.lit(opened)
+                first = state.next_window
+                if first is None:
+                    first = partials.where(~is_open).agg(F.min("window_start")).first()[0]
+                closed = self._finalise(partials.where(~is_open))
+                self.sink.write(self._publishable(closed, first, opened - self.window_seconds), epoch_id)
+                still_open = partials.where(is_open)
                 still_open.select(*self._partial_columns()).write.mode("overwrite").parquet(
                     f"{self._open_path()}/epoch={int(epoch_id)}")
+                if self.running_sink is not None:
+                    self.running_sink.write(self._running(self._finalise(still_open)), epoch_id)
             finally:
                 partials.unpersist()
             if self.late_sink is not None:
-                late = flagged.where("is_late").drop("is_late")
-                found = open_window_at_arrival(late, closes, n_windows, order, self.window_seconds, carry)
+                late = flagged.where(F.col("is_late") & F.col("square_id").isNotNull()).drop("is_late")
+                found = open_window_at_arrival(late, closes, n_windows, order, self.window_seconds, state.top_window)
                 self.late_sink.write(
                     found.select(order, "bee_id", "ts", "window_start", "open_window_start"), epoch_id)
         finally:
             flagged.unpersist()
-        self._write_meta(epoch_id, CounterState(open_window=new_open, origin=origin, max_order=max_order,
-                                                partials_epoch=epoch_id))
+        self._write_meta(epoch_id, CounterState(
+            open_window=opened, top_window=top, next_window=None if first is None else max(first, opened), origin=origin,
+            max_order=max_order, partials_epoch=epoch_id))
+
+    def _running(self, counts: DataFrame) -> DataFrame:
+        """Every square of the open windows that have a landing, with its counts so far."""
+        dense = densify(counts, self._value_columns(), self.grid, self.window_seconds)
+        return dense.select("window_start", "square_id", *(F.col(c).alias(f"{c}_so_far") for c in self._value_columns()))
 
     def finish(self) -> None:
-        """Publish the open window when input has ended.
+        """Publish the open windows when input has ended.
 
-        It goes where the next batch will write, and the state stays as it is:
-        if input goes on, the next batch counts the window to its end.
+        They go where the next batch will write, and the state stays as it is:
+        if input goes on, the next batch counts the windows to their ends.
         """
         state = self.load_state()
         partials = self._open_partials(state)
         if partials is None:
             return
         counts = self._finalise(partials.select(*self._partial_columns()))
-        self.sink.write(self._publishable(counts, state.open_window, state.open_window), state.epoch + 1)
+        span = partials.agg(F.min("window_start").alias("first"), F.max("window_start").alias("last")).first()
+        first = span["first"] if state.next_window is None else state.next_window
+        self.sink.write(self._publishable(counts, first, span["last"]), state.epoch + 1)
 
     # ------------------------------------------------------------------ results
 
