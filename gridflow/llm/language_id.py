@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,11 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 4
 # Letters with the marks (accents, vowel signs) behind them.
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
-# A task forgets the unknown words it has scored when they reach this number.
-CACHED_WORDS = 200_000
+# Words are looked up so many at a time; as many unknown ones are remembered with their scores.
+WORDS_AT_ONCE = 200_000
+# The sample is counted in so many parts, and each part in blocks of texts, as counts of letter sequences take memory.
+SAMPLE_PARTS = 64
+SAMPLE_BLOCK = 500
 SMOOTHING = 0.5
 
 
@@ -47,8 +51,8 @@ def _grams(word: str, length: int) -> list[str]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """lang, kind (0: word, else length), term and count, added up over each batch."""
-    for batch in batches:
+    """lang, kind (0: word, else length), term and count, added up over blocks of rows."""
+    for batch in (b.slice(at, SAMPLE_BLOCK) for b in batches for at in range(0, b.num_rows, SAMPLE_BLOCK)):
         words: dict[str, Counter] = {}
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             words.setdefault(lang, Counter()).update(WORD.findall(text.as_py().lower()))
@@ -79,7 +83,7 @@ def train(labelled: DataFrame, sample_rows: int = 20_000) -> LanguageModel:
     rows = usable.count()
     if rows > sample_rows:
         usable = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * sample_rows // rows)
-    counts = (usable.distinct().mapInArrow(_count, "lang string, kind int, term string, n long")
+    counts = (usable.distinct().repartition(SAMPLE_PARTS).mapInArrow(_count, "lang string, kind int, term string, n long")
               .groupBy("kind", "term", "lang").agg(F.sum("n").alias("n")))
     found = (counts.groupBy("kind", "term").agg(F.sort_array(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
              .select("kind", "term", "by_lang.lang", "by_lang.n").toArrow().sort_by([("kind", "ascending"), ("term", "ascending")]))
@@ -100,40 +104,58 @@ def train(labelled: DataFrame, sample_rows: int = 20_000) -> LanguageModel:
 
 
 class Scorer:
-    """Languages of texts; remembers the scores of the words that it meets."""
+    """Languages of texts, for many words at a time."""
 
     def __init__(self, model: LanguageModel):
-        self.languages, self.table = model.languages, model.scores
+        self.model = model
         self.grams = {gram: row for row, gram in enumerate(model.grams.to_pylist(), len(model.words))}
-        self.words = {word: row for row, word in enumerate(model.words.to_pylist())}
         self.unknown: dict[str, np.ndarray] = {}
 
     def fall_back(self, word: str) -> np.ndarray:
         """One score per language for a word that the model doesn't know."""
-        for length in range(LONGEST_GRAM, 0, -1):
-            rows = [self.grams[g] for g in _grams(word, length) if g in self.grams]
-            if rows:
-                return self.table[rows].mean(axis=0)
-        return np.zeros(len(self.languages), np.float32)
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        words = WORD.findall((text or "").lower())
-        if not words or not self.languages:
-            return UNDETERMINED, 0.0
-        rows = list(map(self.words.get, words))
-        known = [row for row in rows if row is not None]
-        total = self.table[known].sum(axis=0, dtype=float)
-        if len(known) < len(rows):
-            if len(self.unknown) > CACHED_WORDS:
+        if word not in self.unknown:
+            if len(self.unknown) >= WORDS_AT_ONCE:
                 self.unknown.clear()
-            for word, row in zip(words, rows, strict=True):
-                if row is None:
-                    scores = self.unknown.get(word)
-                    if scores is None:
-                        scores = self.unknown[word] = self.fall_back(word)
-                    total += scores
-        best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+            scores = np.zeros(len(self.model.languages), np.float32)
+            for length in range(LONGEST_GRAM, 0, -1):
+                rows = [self.grams[g] for g in _grams(word, length) if g in self.grams]
+                if rows:
+                    scores = self.model.scores[rows].mean(axis=0)
+                    break
+            self.unknown[word] = scores
+        return self.unknown[word]
+
+    def totals(self, words: list[str], starts: list[int]) -> np.ndarray:
+        """Added scores per language of texts, whose words begin at ``starts``; no text is without words."""
+        rows = pc.index_in(pa.array(words, pa.string()), self.model.words)
+        scores = self.model.scores[rows.fill_null(0).to_numpy()].astype(float)
+        for at in np.flatnonzero(rows.is_null().to_numpy(zero_copy_only=False)):
+            scores[at] = self.fall_back(words[at])
+        return np.add.reduceat(scores, starts)
+
+    def predict(self, texts: pa.Array) -> list[tuple[str, float]]:
+        """lang_pred and score of each text."""
+        found: list[tuple[str, float]] = [(UNDETERMINED, 0.0)] * len(texts)
+        words, starts, numbers = [], [], []
+
+        def score() -> None:
+            for number, total in zip(numbers, self.totals(words, starts), strict=True):
+                best = int(total.argmax())
+                found[number] = self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
+            for held in (words, starts, numbers):
+                held.clear()
+
+        for number, text in enumerate(texts if self.model.languages else []):
+            own = WORD.findall((text.as_py() or "").lower())
+            if own:
+                starts.append(len(words))
+                numbers.append(number)
+                words += own
+            if len(words) >= WORDS_AT_ONCE:
+                score()
+        if numbers:
+            score()
+        return found
 
 
 def language(text: Column, model: LanguageModel) -> Column:
@@ -146,9 +168,9 @@ def language(text: Column, model: LanguageModel) -> Column:
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = Scorer(shared.value)  # for one task, as it takes memory that later stages need
+        scorer = Scorer(shared.value)
         for texts in batches:
-            found = [scorer.predict(t.as_py()) for t in texts]
+            found = scorer.predict(texts)
             yield pa.StructArray.from_arrays(
                 [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 ["lang_pred", "score"])
