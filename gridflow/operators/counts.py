@@ -83,10 +83,6 @@ def window_span(counts: DataFrame) -> tuple[int, int] | None:
     return int(row["lo"]), int(row["hi"])
 
 
-def squares_column(grid: GridSpec) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(grid.squares - 1))).alias("square_id")
-
-
 def span_windows(spark: SparkSession, first: int, last: int,
                  window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """``window_start`` of every window from ``first`` to ``last``, generated in parallel."""
@@ -95,13 +91,6 @@ def span_windows(spark: SparkSession, first: int, last: int,
         (F.lit(first) + F.col("id") * F.lit(int(window_seconds))).cast("bigint").alias("window_start"))
 
 
-def span_window_spine(spark: SparkSession, first: int, last: int,
-                      window_seconds: int = DEFAULT_WINDOW_SECONDS,
-                      grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    """(window_start, square_id) for every square of every window from ``first`` to ``last``."""
-    return span_windows(spark, first, last, window_seconds).select("window_start", squares_column(grid))
-
-
 # Dense rows generated per task when a dense grid is exploded.
 DENSE_ROWS_PER_TASK = 1_000_000
 
@@ -111,19 +100,21 @@ def densify(counts: DataFrame, value_cols: list[str], grid: GridSpec = DEFAULT_G
             n_windows: int | None = None) -> DataFrame:
     """Every square of every window, 0 where ``counts`` has no row.
 
-    Each window's counts are first folded into one map of at most
-    ``grid.squares`` entries, so the shuffle moves one row per window; the
-    windows x squares rows are only generated in the last stage, by
-    exploding the square ids. ``windows`` (one ``window_start`` column)
-    lists the windows to report; by default, those present in ``counts``.
-    ``n_windows`` (an upper bound) sizes the last stage so each task
-    generates about ``DENSE_ROWS_PER_TASK`` rows; without the explicit
+    Each window's counts are first folded into one list of at most
+    ``grid.squares`` entries in order, so the shuffle moves one row per window;
+    the windows x squares rows are only generated in the last stage, where each
+    entry is followed by the empty squares up to the next one. That takes time
+    in proportion to the squares, however large the grid is. ``windows`` (one
+    ``window_start`` column) lists the windows to report; by default, those
+    present in ``counts``. ``n_windows`` (an upper bound) sizes the last stage so
+    each task generates about ``DENSE_ROWS_PER_TASK`` rows; without the explicit
     partition count, adaptive execution would fold the small per-window
     shuffle into a single task.
     """
-    entry = F.struct(*[F.col(c).cast("bigint").alias(c) for c in value_cols])
-    per_window = counts.groupBy("window_start").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("square_id"), entry))).alias("cells"))
+    values = [F.col(c).cast("bigint").alias(c) for c in value_cols]
+    cell_type = "struct<square_id:int," + ",".join(f"{c}:bigint" for c in value_cols) + ">"
+    cell = F.struct(F.col("square_id").cast("int").alias("square_id"), *values)
+    per_window = counts.groupBy("window_start").agg(F.array_sort(F.collect_list(cell)).alias("cells"))
     parallelism = counts.sparkSession.sparkContext.defaultParallelism
     parts = parallelism
     if n_windows:
@@ -134,12 +125,20 @@ def densify(counts: DataFrame, value_cols: list[str], grid: GridSpec = DEFAULT_G
         per_window = spine.join(per_window, "window_start", "left")
     else:
         per_window = per_window.repartition(parts, "window_start")
-    cell = F.try_element_at(F.col("cells"), F.col("square_id"))
-    return per_window.select("window_start", "cells", squares_column(grid)).select(
+    # A run is a cell and the empty squares behind it. The first has no cell, only the squares before all cells.
+    start = F.struct(F.lit(0), *[F.lit(0) for _ in value_cols]).cast(cell_type)
+    cells = F.concat(F.array(start), F.coalesce("cells", F.array().cast(f"array<{cell_type}>")))
+    runs = F.transform(cells, lambda c, i: F.struct(
+        c.alias("cell"), F.coalesce(F.get("cells", i)["square_id"], F.lit(grid.squares)).alias("until")))
+    runs = per_window.select("window_start", F.inline(runs)).where("until > cell.square_id")
+    squares = runs.select("window_start", "cell", F.explode(
+        F.sequence(F.col("cell.square_id"), F.col("until") - 1)).alias("square_id"))
+    return squares.select(
         "window_start",
         (F.col("window_start") + F.lit(int(window_seconds))).cast("bigint").alias("window_end"),
         "square_id",
-        *[F.coalesce(cell[c], F.lit(0)).cast("bigint").alias(c) for c in value_cols],
+        *[F.when(F.col("square_id") == F.col("cell.square_id"), F.col(f"cell.{c}")).otherwise(F.lit(0)).cast("bigint").alias(c)
+          for c in value_cols],
     )
 
 

@@ -24,6 +24,12 @@ def _complete(df: DataFrame, latest_ts: int | None = None) -> F.Column:
     return _present(df) & in_time(F.col("ts"), latest_ts)
 
 
+def usable_points(landings: DataFrame, grid: GridSpec = DEFAULT_GRID, latest_ts: int | None = None) -> DataFrame:
+    """seq, bee_id, ts, x and y of each usable landing, copies included."""
+    return (landings.where(_complete(landings, latest_ts) & in_grid_points(F.col("x"), F.col("y"), grid))
+            .select("seq", "bee_id", "ts", "x", "y"))
+
+
 def usable_landings(landings: DataFrame, grid: GridSpec = DEFAULT_GRID, dedupe: bool = True,
                     latest_ts: int | None = None) -> DataFrame:
     """seq, bee_id, ts, square_x, square_y, square_id of each usable landing.
@@ -36,8 +42,7 @@ def usable_landings(landings: DataFrame, grid: GridSpec = DEFAULT_GRID, dedupe:
     after it.
     """
     usable = (
-        landings
-        .where(_complete(landings, latest_ts) & in_grid_points(F.col("x"), F.col("y"), grid))
+        usable_points(landings, grid, latest_ts)
         .select(
             "seq", "bee_id", "ts",
             F.floor("x").cast("int").alias("square_x"),

@@ -64,6 +64,36 @@ def flights_between_squares(usable: DataFrame, period_seconds: int = PERIOD_SECO
             .agg(F.sum("flights").alias("flights"), F.count(F.lit(1)).alias("bees")))
 
 
+def flight_distances(points: DataFrame, period_seconds: int = PERIOD_SECONDS) -> DataFrame:
+    """bee_id, flights, distance and longest_flight of every bee with a usable landing.
+
+    A flight is a straight line between two successive landings, by ``ts`` and
+    then ``seq``; copies of a landing are passed over. As for
+    :func:`flights_between_squares`, landings are ordered within periods, whose
+    ends are then linked, so no task holds all landings of a busy bee.
+    """
+    def length(x: str, y: str) -> F.Column:
+        east, north = F.col("x") - F.col(x), F.col("y") - F.col(y)
+        return F.sqrt(east * east + north * north)
+
+    by_time = Window.partitionBy("bee_id", "period").orderBy("ts", "seq")
+    ordered = points.withColumn("period", F.floor(F.col("ts") / F.lit(int(period_seconds)))).select(
+        "bee_id", "period", "ts", "seq", "x", "y",
+        *(F.lag(name).over(by_time).alias(f"from_{name}") for name in ("seq", "x", "y")))
+    arrival, point = F.struct("ts", "seq"), F.struct("x", "y")
+    within = ordered.groupBy("bee_id", "period").agg(
+        F.count_if(F.col("seq") != F.col("from_seq")).alias("flights"), F.sum(length("from_x", "from_y")).alias("distance"),
+        F.max(length("from_x", "from_y")).alias("longest"), F.min_by(point, arrival).alias("first"),
+        F.max_by(point, arrival).alias("last"))
+    before = F.lag("last").over(Window.partitionBy("bee_id").orderBy("period"))
+    linked = within.select("*", before["x"].alias("from_x"), before["y"].alias("from_y"), "first.x", "first.y").select(
+        "*", length("from_x", "from_y").alias("link"))
+    return linked.groupBy("bee_id").agg(
+        F.sum(F.col("flights") + F.col("link").isNotNull().cast("bigint")).alias("flights"),
+        F.sum(F.coalesce("distance", F.lit(0.0)) + F.coalesce("link", F.lit(0.0))).alias("distance"),
+        F.coalesce(F.max(F.greatest("longest", "link")), F.lit(0.0)).alias("longest_flight"))
+
+
 def respelled_bees(accepted: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """bee_id, spellings, square_count, traveller_spellings of bees whose UUID comes in several letter cases.
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridflow.config import DEFAULT_GRID, DEFAULT_K, DEFAULT_WINDOW_SECONDS, GridSpec
-from gridflow.operators import approx, counts, landings, lateness, lines, movements, records, travellers
+from gridflow.operators import (
+    approx, counts, feed_health, heat_map, landings, lateness, lines, movements, records, travellers,
+)
 from gridflow.sources.tables import (
     read_landing_lines, read_landings, read_saved_travellers, read_traveller_records,
 )
@@ -153,6 +155,18 @@ def respelled_bees_job(spark: SparkSession, folder: str, k: int = DEFAULT_K,
     return movements.respelled_bees(lines.accepted_lines(read_landing_lines(spark, folder), grid), k)
 
 
+def flight_distances_job(spark: SparkSession, folder: str, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """How far each bee has flown over the archive, and its longest flight."""
+    return movements.flight_distances(landings.usable_points(read_landings(spark, folder), grid))
+
+
+def landing_heat_map_job(spark: SparkSession, folder: str, cells_per_unit: int = 16,
+                         grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """Landings and bees of each hour in every cell of a fine grid, empty cells included."""
+    points = landings.usable_points(read_landings(spark, folder), grid)
+    return heat_map.landing_heat_map(points, cells_per_unit, grid=grid).withColumnRenamed("period_start", "hour_start")
+
+
 # ------------------------------------------------------------- estimates
 
 def approx_bee_counts_job(spark: SparkSession, folder: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
@@ -183,6 +197,11 @@ def rejection_summary_job(spark: SparkSession, folder: str, grid: GridSpec = DEF
     return lines.rejection_summary(read_landing_lines(spark, folder), grid)
 
 
+def feed_health_job(spark: SparkSession, folder: str, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """Lines received, lines rejected and delays of landings, for each hour of receipt."""
+    return feed_health.feed_health(read_landing_lines(spark, folder), grid)
+
+
 def late_line_corrections_job(spark: SparkSession, folder: str,
                               window_seconds: int = DEFAULT_WINDOW_SECONDS,
                               grid: GridSpec = DEFAULT_GRID) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridflow.config import DEFAULT_GRID, DEFAULT_WINDOW_SECONDS, GridSpec, ensure_checkpoint_dir, fresh_folder
-from gridflow.operators import counts
-from gridflow.operators.landings import format_landings
+from gridflow.operators import counts, history
+from gridflow.operators.landings import format_landings, usable_landings
 from gridflow.operators.lines import accepted_lines
 from gridflow.operators.records import saveable_travellers
+from gridflow.sources.landing_archive import LandingArchive
 from gridflow.sources.tables import (
     read_if_written, read_landing_lines, read_landings, read_saved_travellers, read_traveller_records,
 )
@@ -98,6 +99,56 @@ def backfill_square_counts_job(spark: SparkSession, folder: str, window_seconds:
     return spark.read.parquet(f"{work}/square_counts").select("window_start", "record_key", "record_value")
 
 
+# ------------------------------------------------------------ archive and summaries
+
+def merge_feed_into_archive_job(spark: SparkSession, folder: str, grid: GridSpec = DEFAULT_GRID,
+                                work: str | None = None) -> DataFrame:
+    """The archive as a table with the feed's landings merged in, each once; returns the table.
+
+    Given the same ``work`` again, it merges the feed into the table there.
+    """
+    archive = LandingArchive(spark, f"{_work(spark, work, 'landing-archive')}/landings")
+    if not archive.exists():
+        archive.create(read_landings(spark, folder))
+    archive.merge(accepted_lines(read_landing_lines(spark, folder), grid))
+    return archive.read()
+
+
+DAILY_SQUARES = "bee_id string, word int, bits bigint, day_start bigint"
+
+
+def store_daily_squares(usable: DataFrame, path: str) -> None:
+    """Add the visited squares of some landings, of whichever days, to the stored days."""
+    daily = history.daily_squares(usable)
+    daily.repartition("day_start", "word", F.pmod(F.xxhash64("bee_id"), F.lit(64))).write.mode("append").partitionBy(
+        "day_start").parquet(path)
+
+
+def visited_squares_by_day_job(spark: SparkSession, folder: str, grid: GridSpec = DEFAULT_GRID,
+                               work: str | None = None) -> DataFrame:
+    """Each bee's squares of each day, and how many it has visited so far, from stored days.
+
+    The archive's days are stored first, then those of the feed; neither reads
+    the other's landings.
+    """
+    days = f"{_work(spark, work, 'visited-squares')}/days"
+    store_daily_squares(usable_landings(read_landings(spark, folder), grid, dedupe=False), days)
+    store_daily_squares(accepted_lines(read_landing_lines(spark, folder), grid), days)
+    return history.squares_to_date(spark.read.schema(DAILY_SQUARES).parquet(days))
+
+
+def roll_up_bee_counts_job(spark: SparkSession, folder: str, grid: GridSpec = DEFAULT_GRID,
+                           work: str | None = None) -> DataFrame:
+    """Landings and distinct bees of each square by quarter hour, hour and day, the longer ones from the quarter hours."""
+    work = _work(spark, work, "bee-counts")
+    visits = counts.materialised(history.bee_visits(accepted_lines(read_landing_lines(spark, folder), grid)))
+    history.number_bees(visits).write.parquet(f"{work}/bees")
+    history.bee_bitmaps(visits, spark.read.parquet(f"{work}/bees")).write.parquet(f"{work}/quarter-hours")
+    stored = spark.read.parquet(f"{work}/quarter-hours")
+    hour, day = (history.roll_up(stored, seconds) for seconds in (HOUR, history.DAY))
+    return history.roll_up(stored, history.QUARTER_HOUR).union(hour).union(day)
+
+
 # ------------------------------------------------------------ travellers table
 
 def replace_saved_travellers_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

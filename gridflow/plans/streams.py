@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridflow.config import DEFAULT_GRID, DEFAULT_K, DEFAULT_WINDOW_SECONDS, GridSpec, fresh_folder
 from gridflow.operators.landings import usable_landings
 from gridflow.operators.lines import accepted_lines
+from gridflow.operators.records import saveable_travellers
 from gridflow.sources.replay import write_in_order
 from gridflow.sources.sinks import FolderSink, latest_per_key
 from gridflow.sources.streams import landing_lines_stream, landings_stream, traveller_records_stream
@@ -29,6 +30,8 @@ from gridflow.streaming.bee_state import detect_travellers_stream, visited_squar
 from gridflow.streaming.hourly import HourlyDetections
 from gridflow.streaming.ingest import LineIngest
 from gridflow.streaming.live_counts import LiveCounter, with_clock
+from gridflow.streaming.once import first_per_key
+from gridflow.streaming.partitions import ArrivalOrder
 from gridflow.streaming.save import TravellerSaver, TravellerTracker, traveller_records
 from gridflow.streaming.window_counter import BEES, LANDINGS, SUMMARY, WindowCounter
 
@@ -173,35 +176,74 @@ def publish_bee_counts_job(spark: SparkSession, folder: str, window_seconds: int
     return _line_counter(spark, folder, work, BEES, window_seconds, grid, max_files_per_trigger)
 
 
-def _live_counter(spark: SparkSession, work: str, window_seconds: int, grid: GridSpec) -> LiveCounter:
+def count_partitions(lines: DataFrame, partitions: int, work: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                     grid: GridSpec = DEFAULT_GRID, every: str | None = None,
+                     idle_seconds: int = 600) -> StreamingQuery | None:
+    """Count a feed of landing lines from several partitions as if it came in one.
+
+    Lines need ``feed_partition``. Count records go to ``work/records`` when a
+    later window opens. With ``every``, the returned query runs until it is
+    stopped; without it, the input available now is counted to its end.
+    """
+    spark = lines.sparkSession
+    counter = WindowCounter(spark, f"{work}/state", FolderSink(f"{work}/records"), window_seconds, dense=True,
+                            as_records=True, order_col="record_id", drop_replays=False, grid=grid)
+    order = ArrivalOrder(spark, f"{work}/order", partitions,
+                         lambda rows, epoch_id: counter.process(accepted_lines(rows, grid), epoch_id), idle_seconds)
+    lines = lines.select("record_id", "feed_partition", "received_at", "line")
+    if every:
+        return run_live(lines, order.process, f"{work}/checkpoint", every)
+    run_until_done(lines, order.process, f"{work}/checkpoint")
+    order.finish()
+    counter.finish()
+
+
+def _live_counter(spark: SparkSession, work: str, window_seconds: int, grid: GridSpec,
+                  allowance_seconds: int = 0) -> LiveCounter:
     return LiveCounter(spark, f"{work}/state", FolderSink(f"{work}/records"), FolderSink(f"{work}/overdue"),
-                       FolderSink(f"{work}/running"), window_seconds, grid)
+                       FolderSink(f"{work}/running"), window_seconds, grid, allowance_seconds)
 
 
 def count_live(lines: DataFrame, work: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
-               grid: GridSpec = DEFAULT_GRID, every: str = "1 second") -> StreamingQuery:
+               grid: GridSpec = DEFAULT_GRID, every: str = "1 second", allowance_seconds: int = 0) -> StreamingQuery:
     """Count a live feed of landing lines until the returned query is stopped.
 
     Each window's records go to ``work/records`` when its time is up, even if
-    nothing arrives; the open window's counts so far go to ``work/running``
-    every second. Starting again with the same ``work`` goes on where it stopped.
+    nothing arrives, and again when a landing changes them that was delivered late
+    or received within the allowance; the open window's counts so far go to
+    ``work/running`` every second. Starting again with the same ``work`` goes on
+    where it stopped.
     """
-    counter = _live_counter(lines.sparkSession, work, window_seconds, grid)
+    counter = _live_counter(lines.sparkSession, work, window_seconds, grid, allowance_seconds)
     return run_live(with_clock(lines), counter.process, f"{work}/checkpoint", every)
 
 
-def live_square_counts_job(spark: SparkSession, folder: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
-                           grid: GridSpec = DEFAULT_GRID, work: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Recorded landing lines counted as :func:`count_live` counts them live, by when they were received."""
-    work = _work(spark, work, "live-square-counts")
+def _recorded_counts(spark: SparkSession, folder: str, work: str, window_seconds: int, grid: GridSpec,
+                     max_files_per_trigger: int | None, allowance_seconds: int = 0) -> DataFrame:
+    """Recorded landing lines counted as :func:`count_live` counts them live."""
     source = landing_lines_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
-    counter = _live_counter(spark, work, window_seconds, grid)
+    counter = _live_counter(spark, work, window_seconds, grid, allowance_seconds)
     run_until_done(source, counter.process, f"{work}/checkpoint")
     counter.finish()
-    out = counter.sink.read(spark)
-    return out.drop("epoch") if out is not None else _empty(
-        spark, "window_start bigint, record_key string, record_value string")
+    return counter.results() or _empty(spark, "window_start bigint, square_id int, first_count bigint, final_count bigint")
+
+
+def live_square_counts_job(spark: SparkSession, folder: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                           grid: GridSpec = DEFAULT_GRID, work: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landing lines as a live feed: every square's count of each window, by when lines were received."""
+    counts = _recorded_counts(spark, folder, _work(spark, work, "live-square-counts"), window_seconds, grid,
+                              max_files_per_trigger)
+    return counts.select("window_start", F.col("square_id").cast("string").alias("record_key"),
+                         F.col("final_count").cast("string").alias("record_value"))
+
+
+def revise_square_counts_job(spark: SparkSession, folder: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                             allowance_seconds: int = 300, grid: GridSpec = DEFAULT_GRID, work: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landing lines as a live feed: each square's count at the window's end, and after delayed landings."""
+    return _recorded_counts(spark, folder, _work(spark, work, "revise-square-counts"), window_seconds, grid,
+                            max_files_per_trigger, allowance_seconds)
 
 
 # ------------------------------------------------------------ per-bee state
@@ -346,6 +388,19 @@ def ingest_landings_job(spark: SparkSession, folder: str, grid: GridSpec = DEFAU
     return out.drop("epoch")
 
 
+def read_travellers_once_job(spark: SparkSession, folder: str, work: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Traveller records as a stream, each bee passed on once, when its first readable record arrives."""
+    work = _work(spark, work, "read-travellers-once")
+    source = traveller_records_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    sink = FolderSink(f"{work}/travellers")
+    run_until_done(first_per_key(saveable_travellers(source), ["bee_id"], "record_id"), sink.write, f"{work}/checkpoint")
+    out = sink.read(spark)
+    if out is None:
+        return _empty(spark, "bee_id string, square_count bigint, record_id bigint")
+    return out.select("bee_id", "square_count", "record_id")
+
+
 def save_travellers_job(spark: SparkSession, folder: str, work: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Traveller records as a stream, merged into the travellers table; returns the table."""

@@ -33,11 +33,3 @@ SAVED_TRAVELLERS = T.StructType([
     T.StructField("bee_id", T.StringType(), False),
     T.StructField("square_count", T.LongType(), True),
 ])
-
-# Parsed landing: what every counting operator consumes.
-PARSED_LANDING = T.StructType([
-    T.StructField("seq", T.LongType(), False),
-    T.StructField("bee_id", T.StringType(), True),
-    T.StructField("ts", T.LongType(), True),
-    T.StructField("square_id", T.IntegerType(), True),
-])

@@ -17,9 +17,19 @@ from gridflow.sources.tables import read_if_written
 class FolderSink:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self._written: set[int] = set()
 
     def write(self, df: DataFrame, epoch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch_id)}")
+        self._written.add(int(epoch_id))
+
+    def forget(self, spark: SparkSession, before_epoch: int) -> None:
+        """Remove what this object itself has written for batches before ``before_epoch``."""
+        context = spark.sparkContext
+        for epoch in sorted(e for e in self._written if e < before_epoch):
+            path = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/epoch={epoch}")
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            self._written.discard(epoch)
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame | None:
         """Everything written so far, with the ``epoch`` that wrote each row."""
@@ -48,17 +58,12 @@ class KafkaSink:
         writer.save()
 
 
-def landing_records(lines: DataFrame) -> DataFrame:
-    """Formatted landing lines as unkeyed records (``record_key`` null, ``record_value`` the line)
-    plus ``seq``, ready for :class:`KafkaSink` or :class:`FolderSink`."""
-    return lines.select("seq", F.col("record_key"), F.col("line").alias("record_value"))
-
-
-def latest_per_key(published: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
+def latest_per_key(published: DataFrame, keys: str | list[str], value_cols: list[str]) -> DataFrame:
     """The last value published for each key (by epoch) from a folder of updates.
 
     ``max_by`` is a partial aggregate, so keys updated in many batches are
     combined map-side.
     """
+    keys = [keys] if isinstance(keys, str) else keys
     latest = F.max_by(F.struct(*value_cols), F.col("epoch")).alias("latest")
-    return published.groupBy(key).agg(latest).select(key, *[F.col(f"latest.{c}").alias(c) for c in value_cols])
+    return published.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"latest.{c}").alias(c) for c in value_cols])

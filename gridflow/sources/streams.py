@@ -52,11 +52,13 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str)
 def kafka_landing_lines(spark: SparkSession, servers: str, topic: str = "events", **options: str) -> DataFrame:
     """The landing topic as landing lines.
 
-    ``record_id`` is the offset, which is the arrival order of a
-    single-partition topic; the key and value are read as UTF-8 text.
+    ``record_id`` is the offset, which is the arrival order within a
+    ``feed_partition`` only; :class:`gridflow.streaming.partitions.ArrivalOrder`
+    gives several partitions one order. The key and value are read as UTF-8 text.
     """
     return kafka_stream(spark, servers, topic, **options).select(
         F.col("offset").alias("record_id"),
+        F.col("partition").alias("feed_partition"),
         F.col("timestamp").alias("received_at"),
         F.col("key").cast("string").alias("record_key"),
         F.col("value").cast("string").alias("line"),
@@ -65,7 +67,11 @@ def kafka_landing_lines(spark: SparkSession, servers: str, topic: str = "events"
 
 def kafka_traveller_records(spark: SparkSession, servers: str, topic: str = "long-distance-travellers",
                             **options: str) -> DataFrame:
-    """The traveller topic as traveller records (text key, 8-byte value)."""
+    """The traveller topic as traveller records (text key, 8-byte value).
+
+    The topic may hold a record twice; :func:`gridflow.streaming.once.first_per_key`
+    passes each traveller on once.
+    """
     return kafka_stream(spark, servers, topic, **options).select(
         F.col("offset").alias("record_id"),
         F.col("timestamp").alias("received_at"),

@@ -89,14 +89,27 @@ class FolderTravellersTable:
         return self.read()
 
 
+def merge_statement(table: str, staging: str) -> str:
+    """Standard SQL that inserts the staged bees without a row in ``table``, in one step."""
+    return (f"MERGE INTO {table} t USING {staging} s ON t.bee_id = s.bee_id "
+            "WHEN NOT MATCHED THEN INSERT (bee_id, square_count) VALUES (s.bee_id, s.square_count)")
+
+
 class JdbcTravellersTable:
-    """The same operations against a JDBC table (not exercised without a database)."""
+    """The same operations against a JDBC table (not exercised without a database).
+
+    New travellers are written to the table ``<table>_staging``, from which one
+    ``MERGE`` (in PostgreSQL from version 15) takes those that are new. A failure
+    leaves the travellers table as it was, and a repeated batch inserts nothing.
+    Give each query that saves travellers a ``staging`` table of its own.
+    """
 
     def __init__(self, spark: SparkSession, url: str, table: str = "longdistancetravellers",
-                 properties: dict[str, str] | None = None, batch_size: int = 10_000):
+                 properties: dict[str, str] | None = None, batch_size: int = 10_000, staging: str | None = None):
         self.spark = spark
         self.url = url
         self.table = table
+        self.staging = staging or f"{table}_staging"
         self.properties = dict(properties or {})
         self.properties.setdefault("batchsize", str(batch_size))
 
@@ -108,6 +121,17 @@ class JdbcTravellersTable:
             self.url, self.table, mode="overwrite", properties=self.properties)
 
     def insert_new(self, saveable: DataFrame) -> None:
-        fresh = first_record_per_bee(saveable).join(self.read().select("bee_id").distinct(), "bee_id", "left_anti")
-        fresh.select("bee_id", "square_count").write.jdbc(
-            self.url, self.table, mode="append", properties=self.properties)
+        first_record_per_bee(saveable).select("bee_id", "square_count").write.option("truncate", "true").jdbc(
+            self.url, self.staging, mode="overwrite", properties=self.properties)
+        self._execute(merge_statement(self.table, self.staging))
+
+    def _execute(self, statement: str) -> None:
+        java = self.spark.sparkContext._jvm
+        settings = java.java.util.Properties()
+        for key, value in self.properties.items():
+            settings.setProperty(key, value)
+        connection = java.java.sql.DriverManager.getConnection(self.url, settings)
+        try:
+            connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()

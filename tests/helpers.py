@@ -42,7 +42,8 @@ def _column_text(s: pd.Series) -> pd.Series:
         finite = values.dropna()
         if pd.api.types.is_integer_dtype(values) or bool(((finite % 1) == 0).all()):
             return values.astype("Int64").astype(str).replace("<NA>", "<null>")
-        return values.astype(str).replace("<NA>", "<null>")
+        # The last digits of a sum depend on the order of its parts.
+        return values.round(9).astype(str).replace("<NA>", "<null>")
     return pd.Series([_text(v) for v in s.astype(object).tolist()], index=s.index)
 
 

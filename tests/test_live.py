@@ -38,12 +38,42 @@ def test_windows_count_what_is_received_before_they_end(spark, scratch):
     assert rows(running.select("epoch", "window_start", "record_value")) == [(0, 900, "2"), (1, 900, "3")]
 
 
-def test_landings_delivered_after_their_window_are_set_aside(spark, scratch):
+def test_landings_delivered_late_correct_published_counts(spark, scratch):
     src, work = os.path.join(scratch, "in"), os.path.join(scratch, "w")
     received(src, 0, [(900, "a,900,0,0"), (906, "a,906,0,0")])
-    received(src, 1, [(901, "b,901,7,0")])
-    streams.live_square_counts_job(spark, src, 3, work=work, max_files_per_trigger=1)
-    assert rows(spark.read.parquet(os.path.join(work, "overdue")).drop("epoch")) == [(900, 7, 1)]
+    received(src, 1, [(901, "b,901,7,0"), (902, "b,902,0,0"), (903, "late,902,0,0")])
+    got = streams.live_square_counts_job(spark, src, 3, work=work, max_files_per_trigger=1)
+    assert rows(got.where("record_value <> '0'")) == [(900, "0", "2"), (900, "7", "1"), (906, "0", "1")]
+    records = spark.read.parquet(os.path.join(work, "records")).where("record_key = '0' and window_start = 900")
+    assert rows(records.select("epoch", "record_value")) == [(0, "1"), (1, "2")]
+
+
+# Second of receipt and invented line; the third feed partition lags far behind.
+PARTITIONS = [[(900, "a,900,0,0"), (905, "a,899,1,0"), (920, "a,919,0,0"), (4000, "a,4000,0,0")],
+              [(901, "b,900,0,0"), (904, "b,901,0,0"), (911, "b,900,0,0"), (950, None)],
+              [(899, "c,899,1,0"), (902, "c,902,0,0"), (910, "c,902,0,0"), (912, "c,950,3,0"), (915, "x"), (914, "c,903,2,0")]]
+
+
+def test_revised_counts_do_not_depend_on_batches_or_partitions(spark, scratch):
+    src, whole = os.path.join(scratch, "in"), os.path.join(scratch, "whole")
+    for number, lines in enumerate(PARTITIONS):
+        received(src, number, lines)
+    received(whole, 0, sum(PARTITIONS, []))
+    want = {}
+    for at, line in sum(PARTITIONS, []):
+        if line and "," in line:
+            _, ts, x, _ = line.split(",")
+            window = int(ts) // 3 * 3
+            if at < window + 3 + 10:
+                first, final = want.get((window, int(x)), (0, 0))
+                want[window, int(x)] = first + (at < window + 3), final + 1
+    work = os.path.join(scratch, "w")
+    for files in (None, 1):
+        got = streams.revise_square_counts_job(spark, src, 3, 10, work=f"{work}{files}", max_files_per_trigger=files)
+        assert rows(got.where("final_count > 0")) == sorted((*k, *v) for k, v in want.items())
+        assert rows(got) == rows(streams.revise_square_counts_job(spark, whole, 3, 10))
+    # The state of batches that no restart can need is gone.
+    assert len(list(Path(f"{work}1", "state", "counts").glob("epoch=*"))) == 2
 
 
 def test_a_quiet_feed_closes_its_windows(spark, scratch):

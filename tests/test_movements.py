@@ -1,6 +1,7 @@
 """Last places, flights and spellings of bees, on small cases worked out by hand."""
 
-from gridflow.operators.movements import flights_between_squares, locate_bees, respelled_bees
+from gridflow.operators.landings import usable_points
+from gridflow.operators.movements import flight_distances, flights_between_squares, locate_bees, respelled_bees
 
 USABLE = "seq bigint, bee_id string, ts bigint, square_id int"
 ACCEPTED = "record_id bigint, bee_id string, ts bigint, square_id int"
@@ -31,3 +32,10 @@ def test_spellings_of_one_uuid_are_one_bee(spark):
               (f" {other.upper()}", 1)]
     accepted = spark.createDataFrame([(n, bee, 0, square) for n, (bee, square) in enumerate(visits)], ACCEPTED)
     assert rows(respelled_bees(accepted, 2)) == [(low, 2, 4, 1)]
+
+
+def test_distances_across_periods_and_copies(spark):
+    # Made-up flights of lengths 5 and 1, the second into the next hour; the landing at (3, 4) comes twice.
+    landings = [(1, "a", 100, 0.0, 0.0), (2, "a", 200, 3.0, 4.0), (2, "a", 200, 3.0, 4.0), (3, "a", 3700, 3.0, 5.0), (4, "b", 1, 1.0, 1.0)]
+    points = usable_points(spark.createDataFrame(landings, "seq long, bee_id string, ts long, x double, y double"))
+    assert sorted(tuple(r) for r in flight_distances(points).collect()) == [("a", 2, 6.0, 5.0), ("b", 0, 0.0, 0.0)]

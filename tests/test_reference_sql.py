@@ -16,7 +16,7 @@ for module in (batch, outputs, streams):
 
 # Jobs whose output is windows x 100 squares are checked on the smallest data.
 LARGE_OUTPUT = {"window_square_summary", "gap_filled_counts", "publish_square_counts", "publish_bee_counts",
-                "backfill_square_counts", "dense_counts", "stream_window_square_summary", "live_square_counts"}
+                "backfill_square_counts", "dense_counts", "stream_window_square_summary", "live_square_counts", "landing_heat_map", "revise_square_counts"}
 
 
 def test_every_reference_sql_has_a_job():
