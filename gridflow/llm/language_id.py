@@ -7,7 +7,6 @@ those of four letters that it knows, else to those of three, two or one.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,9 +23,6 @@ LONGEST_GRAM = 4
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 # Words are looked up so many at a time; as many unknown ones are remembered with their scores.
 WORDS_AT_ONCE = 200_000
-# The sample is counted in so many parts, and each part in blocks of texts, as counts of letter sequences take memory.
-SAMPLE_PARTS = 64
-SAMPLE_BLOCK = 500
 SMOOTHING = 0.5
 
 
@@ -50,25 +46,22 @@ def _grams(word: str, length: int) -> list[str]:
     return [marked[i:i + length] for i in range(len(marked) - length + 1)]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """lang, kind (0: word, else length), term and count, added up over blocks of rows."""
-    for batch in (b.slice(at, SAMPLE_BLOCK) for b in batches for at in range(0, b.num_rows, SAMPLE_BLOCK)):
-        words: dict[str, Counter] = {}
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            words.setdefault(lang, Counter()).update(WORD.findall(text.as_py().lower()))
-        rows = []
-        for lang, counts in words.items():
-            terms = Counter()
-            for word, n in counts.items():
-                terms[0, word] += n
-                for length in range(1, LONGEST_GRAM + 1):
-                    for gram in _grams(word, length):
-                        terms[length, gram] += n
-            rows += [(lang, kind, term, n) for (kind, term), n in terms.items()]
-        columns = list(zip(*rows)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.string(), pa.int64()), strict=True)],
-            ["lang", "kind", "term", "n"])
+def _gram_columns(word: Column, length: int) -> Column:
+    """``_grams`` as structs of kind and term."""
+    marked = F.concat(F.lit(" "), word, F.lit(" ")) if length > 1 else word
+    last = F.char_length(marked) - length + 1
+    grams = F.transform(F.sequence(F.lit(1), last), lambda at: F.struct(
+        F.lit(length).alias("kind"), F.substring(marked, at, F.lit(length)).alias("term")))
+    return F.when(last > 0, grams).otherwise(F.slice(grams, 1, 0))
+
+
+def _term_counts(sample: DataFrame) -> DataFrame:
+    """kind (0: word, else length of a letter sequence), term, lang and n of texts (lang, text)."""
+    words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD.pattern), F.lit(0))).alias("word"))
+             .groupBy("lang", "word").agg(F.count("*").alias("n")))
+    terms = F.concat(F.array(F.struct(F.lit(0).alias("kind"), F.col("word").alias("term"))),
+                     *(_gram_columns(F.col("word"), length) for length in range(1, LONGEST_GRAM + 1)))
+    return (words.select("lang", "n", F.inline(terms)).groupBy("kind", "term", "lang").agg(F.sum("n").alias("n")))
 
 
 def train(labelled: DataFrame, sample_rows: int = 20_000) -> LanguageModel:
@@ -83,8 +76,7 @@ def train(labelled: DataFrame, sample_rows: int = 20_000) -> LanguageModel:
     rows = usable.count()
     if rows > sample_rows:
         usable = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * sample_rows // rows)
-    counts = (usable.distinct().repartition(SAMPLE_PARTS).mapInArrow(_count, "lang string, kind int, term string, n long")
-              .groupBy("kind", "term", "lang").agg(F.sum("n").alias("n")))
+    counts = _term_counts(usable.distinct())
     found = (counts.groupBy("kind", "term").agg(F.sort_array(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
              .select("kind", "term", "by_lang.lang", "by_lang.n").toArrow().sort_by([("kind", "ascending"), ("term", "ascending")]))
 
