@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridflow.llm.joins import join_to_groups
 from gridflow.llm.storage import stored
 
 
@@ -24,9 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges
         seen = state
         both = edges.union(edges.select("root", "node"))
-        lowest = both.groupBy("node").agg(F.least(F.min("root"), "node").alias("low"))
-        larger = both.join(lowest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
-        lowest = larger.groupBy("node").agg(F.min("root").alias("low"))
-        smaller = larger.join(lowest, "node").select(
+        lowest = both.groupBy("node").agg(F.least(F.min("root"), "node").alias("low"), F.count("*").alias("members"))
+        larger = stored(join_to_groups(both, lowest, ["node"], 2 * state[0]).where("root > node").select(
+            F.col("root").alias("node"), F.col("low").alias("root")), "links")
+        lowest = larger.groupBy("node").agg(F.min("root").alias("low"), F.count("*").alias("members"))
+        smaller = join_to_groups(larger, lowest, ["node"], state[0]).select(
             F.explode(F.array(F.struct("node", "low"), F.struct(F.col("root").alias("node"), "low"))).alias("edge"))
         edges = stored(smaller.select("edge.node", F.col("edge.low").alias("root")).where("node != root").distinct(), "links")

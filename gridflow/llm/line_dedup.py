@@ -24,6 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridflow.llm.joins import join_to_groups
 from gridflow.llm.mixing import word_count
 from gridflow.llm.storage import stored
 
@@ -37,9 +38,9 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _ranked(rows: DataFrame, parts: list[str]) -> DataFrame:
-    """rank of every combination of ``parts`` that occurs more than once, ascending with them."""
-    repeated = rows.groupBy(*parts).count().where("count > 1").select(*parts)
-    return stored(repeated.orderBy(*parts).select(*parts, F.monotonically_increasing_id().alias("rank")), "suffix-ranks")
+    """rank of every combination of ``parts`` that occurs more than once, ascending with them, and its members."""
+    repeated = rows.groupBy(*parts).agg(F.count("*").alias("members")).where("members > 1")
+    return stored(repeated.orderBy(*parts).withColumn("rank", F.monotonically_increasing_id()), "suffix-ranks")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select(*DOC, F.posexplode(F.split("text", "\n")).alias("at", "line")).select(
         *DOC, "at", F.xxhash64("line").alias("line"), F.crc32("line").alias("check"), word_count(F.col("line")).alias("words"))
     lines = stored(lines, "lines")
-    found = lines.join(_ranked(lines, ["line", "check"]), ["line", "check"]).select(*DOC, "at", "words", "rank")
+    found = join_to_groups(lines, _ranked(lines, ["line", "check"]), ["line", "check"], lines.count()).select(*DOC, "at", "words", "rank")
     return stored(found.repartition(*DOC).distinct(), "repeated-lines")
 
 
@@ -99,15 +100,15 @@ def _later_copies(lines: DataFrame, passages: DataFrame) -> DataFrame:
             ahead = Window.partitionBy(*DOC).orderBy("at").rangeBetween(half, half)
             pairs = stored(ranks.select(*DOC, "at", F.col("rank").alias("left"), F.max("rank").over(ahead).alias("right"))
                            .where("right is not null"), "suffix-pairs")
-            ranks = stored(pairs.join(_ranked(pairs, ["left", "right"]), ["left", "right"]).select(*DOC, "at", "rank"),
+            ranks = stored(join_to_groups(pairs, _ranked(pairs, ["left", "right"]), ["left", "right"], pairs.count()).select(*DOC, "at", "rank"),
                            "suffixes")
     if not named:
         return passages
     place = F.struct(*DOC, "start")
-    named = reduce(DataFrame.union, named)
+    named = stored(reduce(DataFrame.union, named), "named-passages")
     name = ["lines", "first", "last"]
-    earliest = named.groupBy(*name).agg(F.min(place).alias("earliest"))
-    return named.join(earliest, name).where(place > F.col("earliest")).select(*DOC, "start", "end")
+    earliest = named.groupBy(*name).agg(F.min(place).alias("earliest"), F.count("*").alias("members"))
+    return join_to_groups(named, earliest, name, named.count()).where(place > F.col("earliest")).select(*DOC, "start", "end")
 
 
 def _merged(ranges: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.llm.components import connected_components
+from gridflow.llm.joins import join_to_groups
 from gridflow.llm.storage import stored
 
 BITS = 64
@@ -204,11 +205,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     columns are ignored; an empty table gives an empty result.
     """
     printed = stored(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
+    distinct = stored(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("members")),
+                      "distinct-fingerprints")
     roots = connected_components(near_links(distinct, max_distance))
-    groups = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .withColumn("root", F.coalesce("root", "fingerprint")))
-    components = groups.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    named = groups.join(components, "root").select("fingerprint", "component_id")
-    return printed.join(named, "fingerprint").select(
+    groups = stored(distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+                    .withColumn("root", F.coalesce("root", "fingerprint")), "fingerprint-groups")
+    components = groups.groupBy("root").agg(F.min("first_doc").alias("component_id"), F.count("*").alias("members"))
+    named = join_to_groups(groups.withColumnRenamed("members", "documents"), components, ["root"], groups.count()).select(
+        "fingerprint", "component_id", F.col("documents").alias("members"))
+    return join_to_groups(printed, stored(named, "fingerprint-components"), ["fingerprint"], printed.count()).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), BITS // 4, "0").alias("fingerprint"), "component_id")
