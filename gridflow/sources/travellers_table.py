@@ -55,38 +55,48 @@ class FolderTravellersTable:
     def exists(self) -> bool:
         return self._current() is not None
 
+    def _rows(self, current: Row) -> DataFrame:
+        return self.spark.read.schema(SCHEMA).parquet(f"{self.path}/{current.folder}")
+
     def read(self) -> DataFrame:
         current = self._current()
-        if current is None:
-            return self.spark.createDataFrame([], SCHEMA)
-        return self.spark.read.schema(SCHEMA).parquet(f"{self.path}/{current.folder}")
+        return self.spark.createDataFrame([], SCHEMA) if current is None else self._rows(current)
 
     def create(self, rows: DataFrame) -> None:
         """Make ``rows``, with the ids they have, the table's content."""
-        current = self._current()
+        self._create(rows, self._current())
+
+    def _create(self, rows: DataFrame, current: Row | None) -> Row:
         folder = f"rows-{uuid.uuid4().hex}"
         rows.select(*COLUMNS).write.parquet(f"{self.path}/{folder}")
-        named = [(0 if current is None else current.version + 1, folder)]
-        (self.spark.createDataFrame(named, "version bigint, folder string").coalesce(1)
+        named = Row(version=0 if current is None else current.version + 1, folder=folder)
+        (self.spark.createDataFrame([named], "version bigint, folder string").coalesce(1)
          .write.mode("append").parquet(f"{self.path}/versions"))
+        return named
 
     def replace(self, saveable: DataFrame) -> None:
         """Drop all rows and store one row per saveable record, duplicates kept."""
         self.create(_with_new_ids(saveable.select("bee_id", "square_count"), 0))
 
     def insert_new(self, saveable: DataFrame) -> None:
-        """Insert bees with no stored row, each once; a repeated call finds them stored."""
-        if not self.exists():
-            self.create(self.read())
-        stored = self.read()
-        fresh = first_record_per_bee(saveable).join(stored.select("bee_id").distinct(), "bee_id", "left_anti")
+        """Insert bees with no stored row, each once; a repeated call finds them stored.
+
+        The stored bee ids are read once, and the ids once for the largest.
+        """
+        current = self._current()
+        if current is None:
+            current = self._create(self.spark.createDataFrame([], SCHEMA), None)
+        stored = self._rows(current)
+        fresh = first_record_per_bee(saveable).join(stored.select("bee_id"), "bee_id", "left_anti")
         top = stored.agg(F.max("id").alias("m")).first()["m"]
-        _with_new_ids(fresh, top or 0).write.mode("append").parquet(f"{self.path}/{self._current().folder}")
+        _with_new_ids(fresh, top or 0).write.mode("append").parquet(f"{self.path}/{current.folder}")
 
     def dedupe(self) -> DataFrame:
         """Keep each bee's stored row with the smallest id, as a new version; returns the kept rows."""
-        self.create(dedupe_saved_travellers(self.read()))
-        return self.read()
+        current = self._current()
+        if current is None:
+            return self.read()
+        return self._rows(self._create(dedupe_saved_travellers(self._rows(current)), current))
 
 
 def merge_statement(table: str, staging: str) -> str:
