@@ -18,7 +18,6 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +34,8 @@ MAGIC = b"TOKENS01"
 # Stands for a null document id.
 NO_ID = -(1 << 63)
 BLOCK_TOKENS = 1 << 16
+# Text of one file. An encoder starts with no chunks known, which small files would pay for again and again.
+FILE_BYTES = 64 << 20
 CACHED_CHUNKS = 1_000_000
 CACHED_LENGTH = 40
 STOPS = frozenset(".,;:!?")
@@ -45,7 +46,7 @@ class ChunkEncoder(dict):
 
     The tokenizer drops white space and never joins what it separates, nor a
     letter and a stop behind it, so the ids of a text are those of its chunks. A
-    worker remembers the ids of short chunks, as little-endian 32-bit integers.
+    task remembers the ids of short chunks, as little-endian 32-bit integers.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -79,12 +80,6 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@cache
-def encoder_of(tokenizer_file: str) -> ChunkEncoder:
-    """One encoder for each worker process, so that later tasks know the chunks of earlier ones."""
-    return ChunkEncoder(tokenizer_file)
-
-
 class TokenFileWriter:
     """Writes documents to one open binary file, a block at a time."""
 
@@ -153,8 +148,9 @@ def read_documents(stream) -> Iterator[tuple[int, np.ndarray, bool]]:
             which += not left[which]
 
 
-def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None) -> DataFrame:
-    """Tokenise docs (doc_id, text) into files in ascending doc_id order.
+def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None,
+                      file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Tokenise docs (doc_id, text) into files in ascending doc_id order, each of about ``file_bytes`` of text.
 
     Returns the manifest, which names the files to read: number (ascending with
     doc_id), path, documents and tokens. A task that is run again writes a file
@@ -166,7 +162,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId()
-        encoder, writer, path = encoder_of(tokenizer_file), None, f"{folder}/{number:06d}-{uuid.uuid4().hex}.tokens"
+        encoder, writer, path = ChunkEncoder(tokenizer_file), None, f"{folder}/{number:06d}-{uuid.uuid4().hex}.tokens"
         end = np.array([end_id], "<u4")
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -181,8 +177,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
             yield pa.RecordBatch.from_pydict({"number": [number], "path": [path], "documents": [len(writer.documents)],
                                               "tokens": [writer.tokens]})
 
+    files = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // file_bytes + 1
     ordered = (docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
+               .repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text"))
     return stored(ordered.mapInArrow(run, "number long, path string, documents long, tokens long"), "token-manifest")
 
 

@@ -69,7 +69,8 @@ def _encoder(known=[]):
 def test_token_files_round_trip(spark):
     tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     docs = documents(spark, TEXTS * 3).repartition(5)
-    manifest = token_files.write_token_files(docs, tokenizer_file(WORD_TOKENIZER), 1)
+    manifest = token_files.write_token_files(docs, tokenizer_file(WORD_TOKENIZER), 1, file_bytes=100_000)
+    assert manifest.count() > 3
     rows = token_files.read_token_files(manifest).orderBy("doc_id").collect()
     start = 0
     for r, text in zip(rows, TEXTS * 3, strict=True):
