@@ -93,7 +93,7 @@ def test_a_quiet_feed_closes_its_windows(spark, scratch):
         query.stop()
     done = [str(path.parent) for path in Path(work, "records").glob("epoch=*/_SUCCESS")]
     published = spark.read.parquet(*done)
-    assert rows(published.where("record_value <> '0'")) == [((now + 2) // 5 * 5, "4", "1")]
+    assert rows(published.where("record_value <> '0'")) == [((now + 2) // 5 * 5, "4", "1", 1)]
     assert published.count() == published.select("window_start", "record_key").distinct().count()
 
 
