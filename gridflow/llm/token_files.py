@@ -35,7 +35,7 @@ MAGIC = b"TOKENS01"
 NO_ID = -(1 << 63)
 BLOCK_TOKENS = 1 << 16
 # Text of one file. An encoder starts with no chunks known, which small files would pay for again and again.
-FILE_BYTES = 64 << 20
+FILE_BYTES = 24 << 20
 CACHED_CHUNKS = 1_000_000
 CACHED_LENGTH = 40
 STOPS = frozenset(".,;:!?")
