@@ -30,7 +30,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.select(F.struct("*").alias("doc"), language_id.language(F.col("text"), model)["lang_pred"].alias("found"))
+    # Exploded from an array of one: Spark would move a filter on a plain column below it, and score every text twice.
+    found = docs.select(F.struct("*").alias("doc"), F.explode(F.array(
+        language_id.language(F.col("text"), model)["lang_pred"])).alias("found"))
     lang = F.coalesce("doc.lang", "found").alias("lang")
     return found.where(F.col("found") != language_id.UNDETERMINED).select(
         *(lang if name == "lang" else F.col("doc")[name].alias(name) for name in docs.columns))

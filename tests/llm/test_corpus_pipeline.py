@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from gridflow.llm import language_id
 from tests.llm.helpers import DOCS, documents, words
 
 
@@ -33,6 +34,21 @@ def test_missing_languages_are_filled_in(spark):
     assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, "en"), (2, "de"), (3, "de"), (3, "de")]
 
 
+def test_each_text_is_scored_once(spark, scratch, monkeypatch):
+    class Logged(language_id.Scorer):
+        def predict(self, text):
+            with open(os.path.join(scratch, "scored"), "a") as log:
+                log.write(text + "\n")
+            return super().predict(text)
+
+    monkeypatch.setattr(language_id, "Scorer", Logged)
+    rows = [(1, "the thing", "en", None, "x"), (2, "und oder", None, None, "x"), (3, "12", "en", None, "x")]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+    with open(os.path.join(scratch, "scored")) as log:
+        assert sorted(log.read().splitlines()) == ["12", "the thing", "und oder"]
+
+
 def corpus(spark, folder, rows):
     """A data folder with made-up documents and a benchmark of one item."""
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, note string")
