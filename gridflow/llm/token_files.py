@@ -18,6 +18,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,15 @@ CACHED_LENGTH = 40
 STOPS = frozenset(".,;:!?")
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> Tokenizer:
+    """The tokenizer of a file, for all tasks of a process: each time one is loaded, some memory is never given back."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class ChunkEncoder(dict):
     """Token ids of texts, from the tokenizers library.
 
@@ -51,9 +61,7 @@ class ChunkEncoder(dict):
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = _tokenizer(tokenizer_file)
         self.model = self.tokenizer.model
 
     def __missing__(self, chunk: str) -> bytes:

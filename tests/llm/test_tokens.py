@@ -89,3 +89,8 @@ def test_token_files_of_odd_ids(spark):
     read = lambda df: token_files.read_token_files(token_files.write_token_files(df, tokenizer_file(WORD_TOKENIZER), 1))
     assert [(r.doc_id, r.start) for r in read(docs).orderBy("start").collect()] == [(None, 0), (None, 2), (-1, 4), (7, 5), (7, 7)]
     assert read(docs.limit(0)).count() == 0
+
+
+def test_a_process_loads_the_tokenizer_once():
+    encoders = [token_files.ChunkEncoder(tokenizer_file(WORD_TOKENIZER)) for _ in range(2)]
+    assert encoders[0].tokenizer is encoders[1].tokenizer
